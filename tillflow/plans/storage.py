@@ -23,10 +23,14 @@ def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+def publish(
+    df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, note: str | None = None
+) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root`` and make it current.
 
-    Returns the version folder. The previous version stays readable until the log entry lands.
+    ``note`` is stored with the log entry and commits together with the version (jobs keep their
+    progress there). Returns the version folder. The previous version stays current until the
+    log entry lands.
     """
     version = f"{root}/{name}/v_{_stamp()}_{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
@@ -35,19 +39,25 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     writer.parquet(version)
     spark = df.sparkSession
     entry = spark.createDataFrame(
-        [(name, version, dt.datetime.now(dt.timezone.utc))], "table_name string, path string, published_at timestamp"
+        [(name, version, dt.datetime.now(dt.timezone.utc), note)],
+        "table_name string, path string, published_at timestamp, note string",
     )
     entry.coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
     return version
 
 
+def current_entry(spark: SparkSession, root: str, name: str):
+    """The newest log entry (path, note) of ``name``, or None when it was never published."""
+    if not _exists(spark, f"{root}/{LOG}"):
+        return None
+    log = spark.read.parquet(f"{root}/{LOG}")
+    return log.where(F.col("table_name") == name).orderBy(F.desc("path")).select("path", "note").first()
+
+
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """The newest published version folder of ``name``, or None when it was never published."""
-    log = spark.read.parquet(f"{root}/{LOG}") if _exists(spark, f"{root}/{LOG}") else None
-    if log is None:
-        return None
-    row = log.where(F.col("table_name") == name).orderBy(F.desc("path")).select("path").first()
-    return None if row is None else row["path"]
+    entry = current_entry(spark, root, name)
+    return None if entry is None else entry["path"]
 
 
 def read_current(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:

@@ -24,14 +24,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for written state: ``spark.checkpoint.dir``.
+    """The cluster-wide folder for written state: the session's ``spark.checkpoint.dir``.
 
-    Jobs write tables, reports and stream checkpoints below it, so it must be a shared file system
-    (HDFS, object store) on a cluster. Raises when the session names none.
+    Jobs write tables, reports and stream checkpoints below it, so on a cluster it must name a
+    shared file system (HDFS, object store). Only when the session names none is one set, below
+    the session's warehouse folder (the configured home of managed tables).
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write state")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_tillflow_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
