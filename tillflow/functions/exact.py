@@ -32,8 +32,12 @@ def round_div(n: Column, d: Column) -> Column:
 
 
 def scaled_decimal(units: Column, scale: int, type_: str) -> Column:
-    """An integer count of 10**-scale units as a decimal of the given type (exact)."""
-    return (units.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(type_)
+    """An integer count (a long) of 10**-scale units as a decimal of the given type (exact).
+
+    The count is cast to decimal(20,0) first: multiplying a decimal(38,0) would exceed 38 digits
+    and make Spark drop fractional places.
+    """
+    return (units.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(type_)
 
 
 def discount_ratio(amount: Column, unit_amount: Column, quantity: Column) -> Column:
