@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,4)"
@@ -40,30 +40,91 @@ def scaled_decimal(units: Column, scale: int, type_: str) -> Column:
     return (units.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(type_)
 
 
-def discount_ratio(amount: Column, unit_amount: Column, quantity: Column) -> Column:
-    """``1 - amount / (unit_amount * quantity)`` exactly, rounded half away from zero to 4 places.
+# Bounds under which the long-integer path is exact: unscaled values stay below 2**53 when read
+# through a double, and every intermediate (2|n| + |d|) stays below 2**63.
+_FAST_PRICE = 1_000_000
+_FAST_QUANTITY = 10_000
+_FAST_AMOUNT = 10_000_000_000
+_FAST_MEAN_VALUE = 100_000_000_000
 
-    NULL when an input is NULL, the quantity is not positive or the price is zero. Negative results
-    and results above 1 are kept: the ratio is a fraction, never clamped.
+
+def unscaled_long(col: Column, scale: int = 4) -> Column:
+    """The decimal ``col`` times 10**scale as a long; exact while |col| * 10**scale < 2**52.
+
+    The scaled double lies within a rounding error of an integer, so ``rint`` recovers it
+    (``round`` on doubles goes through BigDecimal and is several times slower).
     """
+    return F.rint(col.cast("double") * F.lit(float(10**scale))).cast("long")
+
+
+def _long_round_div(n: Column, d: Column) -> Column:
+    magnitude = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
+    return F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
+
+
+def _ratio_ok(amount: Column, unit_amount: Column, quantity: Column) -> Column:
+    return amount.isNotNull() & unit_amount.isNotNull() & (quantity > 0) & (unit_amount != 0)
+
+
+def _exact_ratio(amount: Column, unit_amount: Column, quantity: Column) -> Column:
     a = unscaled(amount)
     g = (unscaled(unit_amount) * quantity.cast("decimal(10,0)")).cast("decimal(38,0)")
     units = round_div(((g - a) * F.lit(10000)).cast("decimal(38,0)"), g)
-    ok = amount.isNotNull() & unit_amount.isNotNull() & (quantity > 0) & (unit_amount != 0)
-    return F.when(ok, scaled_decimal(units, 4, MONEY))
+    return scaled_decimal(units, 4, MONEY)
+
+
+def discount_ratio(amount: Column, unit_amount: Column, quantity: Column) -> Column:
+    """``1 - amount / (unit_amount * quantity)`` exactly, rounded half away from zero to 4 places.
+
+    NULL when an input is NULL, the quantity is not positive or the price is zero. Negative results
+    and results above 1 are kept: the ratio is a fraction, never clamped. This is the plain
+    decimal form; :func:`with_discount_ratio` gives the same values faster.
+    """
+    return F.when(_ratio_ok(amount, unit_amount, quantity), _exact_ratio(amount, unit_amount, quantity))
+
+
+def with_discount_ratio(df: DataFrame, amount: str, unit_amount: str, quantity: str, name: str) -> DataFrame:
+    """``df`` plus column ``name`` = :func:`discount_ratio` of the given columns.
+
+    Spark multiplies decimals through BigDecimal, so ordinary magnitudes take a long-integer path,
+    exact within the bounds above; larger ones use the decimal form. The integer steps are separate
+    projections so each intermediate is computed once per row.
+    """
+    a, u, q = F.col(amount), F.col(unit_amount), F.col(quantity)
+    fast = (F.abs(u) < _FAST_PRICE) & (q < _FAST_QUANTITY) & (F.abs(a) < _FAST_AMOUNT)
+    staged = df.withColumns(
+        {
+            "_dr_fast": fast,
+            "_dr_a": F.when(fast, unscaled_long(a)),
+            "_dr_g": F.when(fast, unscaled_long(u) * q.cast("long")),
+        }
+    ).withColumn("_dr_n", (F.col("_dr_g") - F.col("_dr_a")) * F.lit(10000))
+    units = _long_round_div(F.col("_dr_n"), F.col("_dr_g"))
+    fast_value = (units.cast("double") / F.lit(10000.0)).cast(MONEY)
+    value = F.when(_ratio_ok(a, u, q), F.when(F.col("_dr_fast"), fast_value).otherwise(_exact_ratio(a, u, q)))
+    return staged.withColumn(name, value).drop("_dr_fast", "_dr_a", "_dr_g", "_dr_n")
 
 
 def mean_parts(value: Column, prefix: str, scale: int = 4) -> list[Column]:
-    """Aggregates for an exact mean of a decimal column: sum of unscaled values and non-NULL count."""
+    """Aggregates for an exact mean of a decimal column: sums of unscaled values and the count.
+
+    Ordinary values are summed as longs (hash aggregation, no BigDecimal); outliers are summed
+    exactly as decimals in a second sum that is NULL unless such values occur.
+    """
+    small = F.abs(value) < _FAST_MEAN_VALUE
     return [
-        F.sum(unscaled(value, scale)).alias(f"{prefix}_sum"),
+        F.sum(F.when(small, unscaled_long(value, scale))).alias(f"{prefix}_sum"),
+        F.sum(F.when(~small, unscaled(value, scale))).alias(f"{prefix}_big"),
         F.count(value).alias(f"{prefix}_n"),
     ]
 
 
 def mean_from_parts(prefix: str, in_scale: int = 4, out_scale: int = 8, type_: str = MEAN) -> Column:
     """The mean from :func:`mean_parts`, rounded half away from zero to ``out_scale`` places."""
-    total = F.col(f"{prefix}_sum").cast("decimal(38,0)")
+    total = (
+        F.coalesce(F.col(f"{prefix}_sum"), F.lit(0)).cast("decimal(38,0)")
+        + F.coalesce(F.col(f"{prefix}_big"), F.lit(0)).cast("decimal(38,0)")
+    ).cast("decimal(38,0)")
     n = F.col(f"{prefix}_n")
     units = round_div((total * F.lit(10 ** (out_scale - in_scale))).cast("decimal(38,0)"), n.cast("decimal(38,0)"))
     return F.when(n > 0, scaled_decimal(units, out_scale, type_))

@@ -37,25 +37,12 @@ def offset_minutes(text: Column) -> Column:
 def parse_iso_utc(text: Column) -> Column:
     """ISO-8601 text to a UTC instant; text without a zone is UTC; fractions kept to microseconds.
 
-    NULL for NULL text and for text that does not parse (wrong shape or an impossible date).
+    NULL for NULL text and for text that does not parse (wrong shape or an impossible date). One
+    regular expression checks the shape; Spark's own timestamp parser does the rest, with 'Z'
+    appended when no zone is written so the session time zone never applies.
     """
-    ok = text.rlike(ISO_PATTERN)
-    seconds = F.concat(_part(text, 6), _part(text, 7)).cast("decimal(16,6)")
-    z = _part(text, 8)
-    zone = F.when((z == "") | (z == "Z"), F.lit("UTC")).otherwise(
-        F.when(F.length(z) == 5, F.concat(z.substr(1, 3), F.lit(":"), z.substr(4, 2))).otherwise(z)
-    )
-    ts = F.try_make_timestamp(
-        _part(text, 1).cast("int"),
-        _part(text, 2).cast("int"),
-        _part(text, 3).cast("int"),
-        _part(text, 4).cast("int"),
-        _part(text, 5).cast("int"),
-        seconds,
-        zone,
-    )
-    # make_timestamp accepts second 60 by rolling over; ISO text with 60 seconds is rejected here.
-    return F.when(ok & (_part(text, 6).cast("int") < 60), ts)
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_PATTERN), zoned.try_cast("timestamp"))
 
 
 def utc_wall_clock(ts: Column) -> Column:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.session import shared_dir
+
 # Default ceiling on broadcast rows. Sides used here are narrow (a key and a few values), so this
 # keeps each broadcast well under the 8 GB hard limit and typically under a few hundred MB.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
@@ -14,11 +17,14 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 def bounded(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` unchanged.
 
-    The side is counted first (one cheap job over its already-pruned columns) and kept in memory
-    and disk so the join does not compute it again. Beyond the bound the planner uses a shuffle
-    join, where adaptive execution still splits skewed partitions.
+    The side is first written once as a table in the shared folder (its lineage cut, so a lost
+    executor never recomputes it), then counted from that copy. Beyond the bound the planner uses
+    a shuffle join, where adaptive execution still splits skewed partitions.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = small.sparkSession
+    path = f"{shared_dir(spark)}/bounded-sides/{uuid.uuid4().hex}"
+    small.write.parquet(path)
+    small = spark.read.parquet(path)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small

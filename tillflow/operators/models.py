@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.exact import MONEY, MONEY_SUM, discount_ratio, mean_from_parts, mean_parts
+from tillflow.functions.exact import MONEY, MONEY_SUM, mean_from_parts, mean_parts, with_discount_ratio
 from tillflow.functions.rules import composite_key
 from tillflow.functions.times import month_start, utc_wall_clock, wall_clock_day, wall_clock_hour
 from tillflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_bounded
@@ -65,6 +65,7 @@ def sales_lines_enriched(
 
 def fact_columns(enriched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The fact's columns from enriched lines, plus any ``extra`` columns carried through."""
+    enriched = with_discount_ratio(enriched, "amount", "unit_amount", "quantity", "_discount")
     return enriched.select(
         composite_key(F.col("sale_id"), F.col("line_no")).alias("sales_item_id"),
         utc_wall_clock(F.col("_sale_ts")).alias("sales_datetime"),
@@ -72,7 +73,7 @@ def fact_columns(enriched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "product_sku",
         F.col("quantity").cast(MONEY).alias("item_quantity"),
         F.col("description").alias("product_description"),
-        discount_ratio(F.col("amount"), F.col("unit_amount"), F.col("quantity")).alias("discount_perc"),
+        F.col("_discount").alias("discount_perc"),
         *extra,
     )
 
@@ -96,7 +97,7 @@ def kpis(fact: DataFrame, *group: Column) -> DataFrame:
         F.sum("item_amount").cast(MONEY_SUM).alias("total_revenue"),
         *mean_parts(F.col("discount_perc"), "_disc"),
     )
-    names = [g for g in agg.columns if g not in ("total_units", "total_revenue", "_disc_sum", "_disc_n")]
+    names = [g for g in agg.columns if g not in ("total_units", "total_revenue", "_disc_sum", "_disc_big", "_disc_n")]
     return agg.select(*names, "total_units", "total_revenue", mean_from_parts("_disc").alias("avg_discount"))
 
 
