@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Well-formed email: local part of A-Z a-z 0-9 . _ % + -, one '@', then two or more labels of
-# letters, digits and '-' joined by single dots, the last label two or more letters.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}$"
+# letters, digits and '-' joined by single dots, the last label two or more letters. '\z' ends the
+# match at the very end of the text ('$' would also accept a trailing line break).
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\z"
 
 
 def composite_key(sale_id: Column, line_no: Column) -> Column:

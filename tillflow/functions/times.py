@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, 'T' or one space, time, optional fraction, optional zone ('Z', '+hh:mm', '-hh:mm' or '+hhmm').
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+# Date, 'T' or one space, time, optional fraction, optional zone ('Z', '+hh:mm', '-hh:mm' or '+hhmm'),
+# anchored with '\z' so a trailing line break does not pass.
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?\z"
 
 # Batch labels sort in load order: the UTC ingestion time as yyyyMMdd_HHmmss.
 LABEL_FORMAT = "yyyyMMdd_HHmmss"

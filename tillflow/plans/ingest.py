@@ -18,7 +18,7 @@ from tillflow.operators import audits, cursor
 from tillflow.operators.joins import bounded
 from tillflow.operators.validate import validate_sales
 from tillflow.plans.silver import silver_headers
-from tillflow.plans.storage import publish, write_json_lines
+from tillflow.plans.storage import publish, read_json_lines, write_json_lines
 from tillflow.session import configure, new_run_dir
 from tillflow.sources import api_pages, tables
 
@@ -243,7 +243,7 @@ def _ingest_catalogue(
     publish(api_pages.failed_pages(responses, entity), run, f"{entity}_failed_pages")
     rows = stamp(decoder(responses), batch_id, ingestion_ts)
     path = land_batch(rows, f"{run}/bronze", entity, ingestion_ts, batch_id)
-    return rows if path is None else spark.read.schema(rows.schema).json(path)
+    return rows if path is None else read_json_lines(spark, path, rows.schema)
 
 
 def ingest_product_pages(
@@ -285,7 +285,7 @@ def ingest_sale_pages(
     land_batch(lines, bronze, "sale_lines", ingestion_ts, batch_id)
     moved = cursor.set_cursor(state, _next_id(taken), None, ingestion_ts)
     publish(moved, run, "ingestion_state")
-    return spark.read.schema(headers.schema).json(header_path)
+    return read_json_lines(spark, header_path, headers.schema)
 
 
 def _next_id(taken: DataFrame) -> int:

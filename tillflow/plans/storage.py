@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow import schemas
 
@@ -135,7 +136,7 @@ def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.json(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str, with_source: bool = False) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: str | StructType, with_source: bool = False) -> DataFrame:
     """Read JSON lines with a declared schema (no inference), failing on a malformed line."""
     df = (
         spark.read.schema(schema)
