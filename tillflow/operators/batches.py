@@ -85,13 +85,18 @@ def latest_per_key(
     keys: list[str] | tuple[str, ...],
     order: list[str] | tuple[str, ...] = LOAD_ORDER,
     columns: list[str] | None = None,
+    cluster_by: list[str] | tuple[str, ...] | None = None,
 ) -> DataFrame:
     """One row per key: the values of its row with the greatest ``order`` tuple.
 
     ``columns`` are the value columns kept (default: every non-key column). Ties on the order
-    tuple must not occur; accepted batches hold each key once.
+    tuple must not occur; accepted batches hold each key once. ``cluster_by`` (a prefix of the
+    keys that is never hot, such as a sale id) shuffles on those columns only, so the result is
+    already partitioned for a later join on them and that join needs no shuffle of its own.
     """
     values = columns if columns is not None else [c for c in rows.columns if c not in keys]
+    if cluster_by:
+        rows = rows.repartition(*cluster_by)
     carried = list(dict.fromkeys([*values, *order]))
     winner = F.max_by(F.struct(*carried), F.struct(*order)).alias("_w")
     return rows.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
@@ -103,11 +108,12 @@ def load_batches(
     keys: list[str] | tuple[str, ...],
     columns: list[str],
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    cluster_by: list[str] | tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Apply every accepted batch in load order to an empty table; ``columns`` is the table's layout."""
     rows = accepted_rows(batches, checks, max_broadcast_rows)
     values = [c for c in columns if c not in keys]
-    return latest_per_key(rows, keys, LOAD_ORDER, values).select(*columns)
+    return latest_per_key(rows, keys, LOAD_ORDER, values, cluster_by).select(*columns)
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:

@@ -59,9 +59,11 @@ def load_headers(batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROAD
 
 
 def load_lines(batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
+    """Sale lines, partitioned by sale id so the fact's join with headers reuses that shuffle."""
     checks = check_line_batches(batches)
     spec = schemas.SALE_LINES
-    return load_batches(batches, checks, spec.keys, spec.columns, max_broadcast_rows), checks
+    table = load_batches(batches, checks, spec.keys, spec.columns, max_broadcast_rows, cluster_by=("sale_id",))
+    return table, checks
 
 
 def rejected(checks: DataFrame) -> DataFrame:
