@@ -14,6 +14,18 @@ from tillflow.session import shared_dir
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
+
+    Later uses read the written copy instead of recomputing the plan, and the lineage is cut, so a
+    lost executor never recomputes it.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def bounded(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` unchanged.
 
@@ -21,10 +33,7 @@ def bounded(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Dat
     executor never recomputes it), then counted from that copy. Beyond the bound the planner uses
     a shuffle join, where adaptive execution still splits skewed partitions.
     """
-    spark = small.sparkSession
-    path = f"{shared_dir(spark)}/bounded-sides/{uuid.uuid4().hex}"
-    small.write.parquet(path)
-    small = spark.read.parquet(path)
+    small = materialized(small)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -2,6 +2,8 @@
 
 Each loader returns ``(table, checks)``: the current-state table after applying every accepted
 batch in load order to an empty table, and the per-batch check report (rejected batches included).
+A job that writes the report first can pass the written copy as ``checks`` so the checks are not
+computed twice.
 """
 
 from __future__ import annotations
@@ -38,34 +40,51 @@ def check_line_batches(batches: DataFrame) -> DataFrame:
     return batch_checks(batches, "sale_line_batches", schemas.SALE_LINES.keys)
 
 
-def load_products(batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
-    checks = check_product_batches(batches)
+def load_products(
+    batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, checks: DataFrame | None = None
+):
+    checks = check_product_batches(batches) if checks is None else checks
     spec = schemas.PRODUCTS
     return load_batches(batches, checks, spec.keys, spec.columns, max_broadcast_rows), checks
 
 
-def load_customers(batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
-    checks = check_customer_batches(batches)
+def load_customers(
+    batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, checks: DataFrame | None = None
+):
+    checks = check_customer_batches(batches) if checks is None else checks
     spec = schemas.CUSTOMERS
     return load_batches(batches, checks, spec.keys, spec.columns, max_broadcast_rows), checks
 
 
-def load_headers(batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
+def load_headers(
+    batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, checks: DataFrame | None = None
+):
     """Sale headers; the ISO time text becomes a UTC timestamp once per surviving key."""
-    checks = check_header_batches(batches)
+    checks = check_header_batches(batches) if checks is None else checks
     spec = schemas.SALE_HEADERS
     table = load_batches(batches, checks, spec.keys, spec.columns, max_broadcast_rows)
     return table.withColumn("datetime", parse_iso_utc(F.col("datetime"))), checks
 
 
-def load_lines(batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
+def load_lines(
+    batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, checks: DataFrame | None = None
+):
     """Sale lines, partitioned by sale id so the fact's join with headers reuses that shuffle."""
-    checks = check_line_batches(batches)
+    checks = check_line_batches(batches) if checks is None else checks
     spec = schemas.SALE_LINES
     table = load_batches(batches, checks, spec.keys, spec.columns, max_broadcast_rows, cluster_by=("sale_id",))
     return table, checks
 
 
+CHECKERS = {
+    "products": check_product_batches,
+    "customers": check_customer_batches,
+    "sales_customer": check_header_batches,
+    "sales_product": check_line_batches,
+}
+LOADERS = {"products": load_products, "customers": load_customers, "sales_customer": load_headers, "sales_product": load_lines}
+
+
 def rejected(checks: DataFrame) -> DataFrame:
     """The rejected batches of a check report."""
     return checks.where(~F.col("accepted"))

@@ -21,7 +21,7 @@ from tillflow import schemas
 from tillflow.operators import cursor, models
 from tillflow.operators.batches import upsert
 from tillflow.operators.quality import quality_report, raise_on_failure
-from tillflow.operators.silver import load_customers, load_headers, load_lines, load_products
+from tillflow.operators.silver import CHECKERS, LOADERS, load_headers
 from tillflow.plans.storage import current_entry, materialize, publish, read_current
 from tillflow.session import configure, new_run_dir
 from tillflow.sources import tables
@@ -39,13 +39,14 @@ def refresh(spark: SparkSession, root: str, warehouse: str, fail_on_check: bool
     meta = f"{warehouse}/meta"
 
     loaded = {}
-    for name, (table, checks) in {
-        "products": load_products(tables.product_batches(spark, root)),
-        "customers": load_customers(tables.customer_batches(spark, root)),
-        "sales_customer": load_headers(tables.sale_header_batches(spark, root)),
-        "sales_product": load_lines(tables.sale_line_batches(spark, root)),
+    for name, batches in {
+        "products": tables.product_batches(spark, root),
+        "customers": tables.customer_batches(spark, root),
+        "sales_customer": tables.sale_header_batches(spark, root),
+        "sales_product": tables.sale_line_batches(spark, root),
     }.items():
-        publish(checks, meta, f"{name}_batch_checks")
+        checks = spark.read.parquet(publish(CHECKERS[name](batches), meta, f"{name}_batch_checks"))
+        table, _ = LOADERS[name](batches, checks=checks)
         loaded[name] = spark.read.parquet(publish(table, silver, name))
         if name == "sales_customer":
             state = tables.ingestion_state(spark, root)

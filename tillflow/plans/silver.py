@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions.times import offset_minutes, parse_iso_utc
 from tillflow.operators import audits, cursor, history
-from tillflow.operators.batches import accepted_rows, batch_checks, insert_update_counts
+from tillflow.operators.batches import accepted_rows, insert_update_counts, latest_per_key
+from tillflow.operators.joins import materialized
 from tillflow.operators.quality import check_not_null as not_null_rows
 from tillflow.operators.quality import check_unique as unique_failures
 from tillflow.operators.silver import (
+    CHECKERS,
+    LOADERS,
     check_customer_batches,
-    check_header_batches,
     check_line_batches,
     check_product_batches,
     load_customers,
@@ -60,40 +62,36 @@ def silver_lines(spark: SparkSession, root: str) -> DataFrame:
 # --- load jobs ---------------------------------------------------------------------------------
 
 
-def _load_job(spark: SparkSession, name: str, loaded) -> DataFrame:
-    table, checks = loaded
-    run = new_run_dir(spark, f"load-{name}")
-    publish(checks, run, f"{name}_batch_checks")
-    path = publish(table, run, name)
-    return spark.read.parquet(path)
+def _load_job(spark: SparkSession, name: str, batches: DataFrame, run: str | None = None) -> tuple[DataFrame, str]:
+    """Write the check report, then the table (accepting batches by the written report)."""
+    run = run or new_run_dir(spark, f"load-{name}")
+    checks = spark.read.parquet(publish(CHECKERS[name](batches), run, f"{name}_batch_checks"))
+    table, _ = LOADERS[name](batches, checks=checks)
+    return spark.read.parquet(publish(table, run, name)), run
 
 
 def load_products_silver(spark: SparkSession, root: str) -> DataFrame:
     """Apply every landed product batch in load order to an empty silver product table."""
     configure(spark)
-    return _load_job(spark, "products", load_products(tables.product_batches(spark, root)))
+    return _load_job(spark, "products", tables.product_batches(spark, root))[0]
 
 
 def load_customers_silver(spark: SparkSession, root: str) -> DataFrame:
     """Apply every landed customer batch; contact lists are replaced whole, never merged."""
     configure(spark)
-    return _load_job(spark, "customers", load_customers(tables.customer_batches(spark, root)))
+    return _load_job(spark, "customers", tables.customer_batches(spark, root))[0]
 
 
 def load_sale_lines_silver(spark: SparkSession, root: str) -> DataFrame:
     """Apply every landed sale-line batch by upsert on (sale_id, line_no); nothing is deleted."""
     configure(spark)
-    return _load_job(spark, "sales_product", load_lines(tables.sale_line_batches(spark, root)))
+    return _load_job(spark, "sales_product", tables.sale_line_batches(spark, root))[0]
 
 
 def load_sale_headers_silver(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Apply every landed sale-header batch, then advance the sales cursor (table first, cursor last)."""
     configure(spark)
-    run = new_run_dir(spark, "load-sales_customer")
-    table, checks = load_headers(tables.sale_header_batches(spark, root))
-    publish(checks, run, "sales_customer_batch_checks")
-    path = publish(table, run, "sales_customer")
-    loaded = spark.read.parquet(path)
+    loaded, run = _load_job(spark, "sales_customer", tables.sale_header_batches(spark, root))
     state = tables.ingestion_state(spark, root)
     publish(cursor.advance_after_headers(state, loaded, run_ts or _now()), run, "ingestion_state")
     return loaded
@@ -102,17 +100,18 @@ def load_sale_headers_silver(spark: SparkSession, root: str, run_ts: dt.datetime
 # --- batch audits ------------------------------------------------------------------------------
 
 
-def _all_checks(spark: SparkSession, root: str) -> list[tuple[DataFrame, DataFrame, tuple[str, ...]]]:
-    pb = tables.product_batches(spark, root)
-    cb = tables.customer_batches(spark, root)
-    hb = tables.sale_header_batches(spark, root)
-    lb = tables.sale_line_batches(spark, root)
-    return [
-        (pb, check_product_batches(pb), schemas.PRODUCTS.keys),
-        (cb, check_customer_batches(cb), schemas.CUSTOMERS.keys),
-        (hb, check_header_batches(hb), schemas.SALE_HEADERS.keys),
-        (lb, check_line_batches(lb), schemas.SALE_LINES.keys),
-    ]
+def _all_checks(spark: SparkSession, root: str, written: bool = False):
+    """(batches, per-batch checks, keys) of the four batch tables; ``written`` materializes the checks."""
+    found = []
+    for name, batches in (
+        ("products", tables.product_batches(spark, root)),
+        ("customers", tables.customer_batches(spark, root)),
+        ("sales_customer", tables.sale_header_batches(spark, root)),
+        ("sales_product", tables.sale_line_batches(spark, root)),
+    ):
+        checks = CHECKERS[name](batches)
+        found.append((batches, materialized(checks) if written else checks, schemas.SILVER[name].keys))
+    return found
 
 
 def batch_key_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +128,7 @@ def batch_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per landed batch in load order: keys an upsert inserts and keys it updates."""
     configure(spark)
     parts = []
-    for batches, checks, keys in _all_checks(spark, root):
+    for batches, checks, keys in _all_checks(spark, root, written=True):
         acc = accepted_rows(batches, checks)
         parts.append(insert_update_counts(acc, checks, keys))
     out = parts[0]
@@ -219,9 +218,10 @@ def stale_lines_after_resend(spark: SparkSession, root: str) -> DataFrame:
     """Silver lines left over from an earlier delivery of a sale resent with fewer lines."""
     configure(spark)
     lb = tables.sale_line_batches(spark, root)
-    checks = check_line_batches(lb)
-    table = load_lines(lb)[0]
-    return audits.stale_lines_after_resend(accepted_rows(lb, checks), table)
+    accepted = accepted_rows(lb, check_line_batches(lb))
+    spec = schemas.SALE_LINES
+    table = latest_per_key(accepted, spec.keys, columns=spec.values, cluster_by=("sale_id",))
+    return audits.stale_lines_after_resend(accepted, table)
 
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -237,30 +237,3 @@ def customer_contact_history(spark: SparkSession, root: str) -> DataFrame:
     cb = tables.customer_batches(spark, root)
     return history.customer_contact_history(accepted_rows(cb, check_customer_batches(cb)))
 
-
-__all__ = [
-    "amended_sales",
-    "batch_checks",
-    "batch_key_violations",
-    "batch_load_summary",
-    "catalogue_page_with_total",
-    "check_not_null",
-    "check_unique",
-    "customer_contact_history",
-    "duplicate_rows_in_batches",
-    "latest_product_batch",
-    "load_customers_silver",
-    "load_products_silver",
-    "load_sale_headers_silver",
-    "load_sale_lines_silver",
-    "parse_sale_times",
-    "product_price_history",
-    "products_as_of_batch",
-    "silver_customers",
-    "silver_headers",
-    "silver_lines",
-    "silver_products",
-    "stale_lines_after_resend",
-    "validate_customer_records",
-    "validate_product_records",
-]
