@@ -72,16 +72,21 @@ def mart_sales_by_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The six key checks (not_null, unique) on dim_product, dim_customer and sales_item."""
+    """The six key checks (not_null, unique) on dim_product, dim_customer and sales_item.
+
+    The product table is built once and feeds both the dimension and the fact, so the plan
+    shares its scan and shuffles.
+    """
     configure(spark)
-    report = quality_report(
+    products = silver_products(spark, root)
+    fact = models.sales_item(silver_lines(spark, root), silver_headers(spark, root), products)
+    return quality_report(
         [
-            (models.dim_product(silver_products(spark, root)), "dim_product", "product_id"),
+            (models.dim_product(products), "dim_product", "product_id"),
             (models.dim_customer(silver_customers(spark, root)), "dim_customer", "customer_id"),
-            (sales_fact(spark, root), "sales_item", "sales_item_id"),
+            (fact, "sales_item", "sales_item_id"),
         ]
     )
-    return report
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
