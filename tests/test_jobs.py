@@ -133,3 +133,16 @@ def test_filters_reach_the_scan(spark, sf0001):
     plan = _plan(ingest.decode_sale_pages(spark, sf0001))
     assert "PushedFilters: [IsNotNull(entity), EqualTo(entity,sales)" in plan
     assert "ReadSchema: struct<response_id:bigint,entity:string,http_status:int,body:string>" in plan
+
+
+def test_hourly_revenue_sums_to_fact_revenue(spark, sf0001):
+    hourly = gold.hourly_revenue(spark, sf0001).agg(F.sum("revenue"), F.sum("n_lines")).first()
+    fact = gold.sales_fact(spark, sf0001).agg(F.sum("item_amount"), F.count(F.lit(1))).first()
+    assert hourly[0] == fact[0] and hourly[1] == fact[1]
+
+
+def test_silver_freshness_counts_rows(spark, sf0001):
+    fresh = {r["table_name"]: r for r in gold.silver_freshness(spark, sf0001).collect()}
+    assert fresh["sales_product"]["n_rows"] == silver.silver_lines(spark, sf0001).count()
+    assert fresh["sales_customer"]["newest_sale_ts"] is not None
+    assert fresh["products"]["newest_sale_ts"] is None

@@ -155,3 +155,40 @@ def approx_top_skus(spark: SparkSession, root: str) -> DataFrame:
     """SKUs on at least one percent of silver line rows."""
     configure(spark)
     return sketches.heavy_hitter_skus(silver_lines(spark, root))
+
+
+def hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Line count, units and revenue per UTC clock hour of sale time, over the whole fact.
+
+    The batch counterpart of the hourly stream, for reconciling it or rebuilding it from scratch.
+    """
+    configure(spark)
+    return models.hourly_revenue(sales_fact(spark, root)).orderBy(F.asc_nulls_last("hour"))
+
+
+def silver_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per silver table: row count, newest ingestion time and (for sales) newest sale time.
+
+    A feed that stalls shows up as an old newest ingestion time; a backlog of late sales as a
+    sale time far behind it.
+    """
+    configure(spark)
+    parts = []
+    for name, table, sale_time in (
+        ("products", silver_products(spark, root), None),
+        ("customers", silver_customers(spark, root), None),
+        ("sales_customer", silver_headers(spark, root), "datetime"),
+        ("sales_product", silver_lines(spark, root), None),
+    ):
+        newest_sale = F.max(sale_time) if sale_time else F.lit(None).cast("timestamp")
+        parts.append(
+            table.agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.max("_ingestion_ts").alias("newest_ingestion_ts"),
+                newest_sale.alias("newest_sale_ts"),
+            ).select(F.lit(name).alias("table_name"), "n_rows", "newest_ingestion_ts", "newest_sale_ts")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
