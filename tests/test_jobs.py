@@ -146,3 +146,25 @@ def test_silver_freshness_counts_rows(spark, sf0001):
     assert fresh["sales_product"]["n_rows"] == silver.silver_lines(spark, sf0001).count()
     assert fresh["sales_customer"]["newest_sale_ts"] is not None
     assert fresh["products"]["newest_sale_ts"] is None
+
+
+def test_heavy_hitters_against_exact_counts(spark, sf0001):
+    lines = silver.silver_lines(spark, sf0001)
+    n = lines.count()
+    counts = {r["product_sku"]: r["count"] for r in lines.groupBy("product_sku").count().collect()}
+    got = {r["product_sku"]: r["approx_lines"] for r in gold.approx_top_skus(spark, sf0001).collect()}
+    assert None not in got
+    for sku, c in counts.items():
+        if sku is not None and c >= 0.01 * n:
+            assert sku in got and abs(got[sku] - c) <= 0.001 * n
+        if sku in got:
+            assert c >= 0.005 * n
+
+
+def test_catalogue_page_in_code_point_order(spark, sf0001):
+    page = silver.catalogue_page_with_total(spark, sf0001, 25).collect()
+    skus = sorted(r["product_sku"] for r in silver.silver_products(spark, sf0001).collect() if r["product_sku"] is not None)
+    assert [r["product_sku"] for r in page] == skus[:25]
+    assert {r["total_items"] for r in page} == {silver.silver_products(spark, sf0001).count()}
+    with pytest.raises(ValueError):
+        silver.catalogue_page_with_total(spark, sf0001, 251)

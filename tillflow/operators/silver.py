@@ -69,11 +69,14 @@ def load_headers(
 def load_lines(
     batches: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, checks: DataFrame | None = None
 ):
-    """Sale lines, partitioned by sale id so the fact's join with headers reuses that shuffle."""
+    """Sale lines, reduced on (sale_id, line_no) with map-side pre-aggregation.
+
+    Clustering the reduction by sale id alone would let the fact join reuse its shuffle, but it
+    would skip the map-side combine and gather a hot sale id in one task; skew safety wins.
+    """
     checks = check_line_batches(batches) if checks is None else checks
     spec = schemas.SALE_LINES
-    table = load_batches(batches, checks, spec.keys, spec.columns, max_broadcast_rows, cluster_by=("sale_id",))
-    return table, checks
+    return load_batches(batches, checks, spec.keys, spec.columns, max_broadcast_rows), checks
 
 
 CHECKERS = {

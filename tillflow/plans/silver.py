@@ -163,9 +163,11 @@ def catalogue_page_with_total(spark: SparkSession, root: str, limit: int = 10) -
         raise ValueError("limit must be between 1 and 250")
     configure(spark)
     products = silver_products(spark, root)
-    total = products.agg(F.count(F.lit(1)).alias("total_items")).select(F.lit(1).alias("_k"), "total_items")
-    page = products.orderBy("product_sku").limit(limit).withColumn("_k", F.lit(1))
-    return page.join(total, "_k").select("product_sku", "description", "unit_amount", "supplier", "total_items")
+    total = products.count()
+    page = products.orderBy("product_sku").limit(limit)
+    return page.select(
+        "product_sku", "description", "unit_amount", "supplier", F.lit(total).cast("long").alias("total_items")
+    )
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +222,7 @@ def stale_lines_after_resend(spark: SparkSession, root: str) -> DataFrame:
     lb = tables.sale_line_batches(spark, root)
     accepted = accepted_rows(lb, check_line_batches(lb))
     spec = schemas.SALE_LINES
-    table = latest_per_key(accepted, spec.keys, columns=spec.values, cluster_by=("sale_id",))
+    table = latest_per_key(accepted, spec.keys, columns=spec.values)
     return audits.stale_lines_after_resend(accepted, table)
 
 
