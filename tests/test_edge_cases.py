@@ -314,3 +314,18 @@ def test_load_batches_generic_composite_keys(spark):
     checks = batch_checks(df, "t", ["sale_id", "line_no"])
     got = {(r["sale_id"], r["line_no"]): r["v"] for r in load_batches(df, checks, ["sale_id", "line_no"], ["sale_id", "line_no", "v"]).collect()}
     assert got == {(1, 1): "c", (1, 2): "b"}
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from tillflow.operators.joins import join_bounded
+
+    # made-up rows: key "h" holds most of the big side, one key is NULL, one has no match
+    big = spark.createDataFrame(
+        [("h", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3), ("z", 4)], "k string, v int"
+    )
+    small = spark.createDataFrame([("h", "hot"), ("a", "A"), ("b", "B")], "k string, label string")
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(join_bounded(big, small, "k", "left", max_rows=0)) == rows(big.join(small, "k", "left"))
+    assert rows(join_bounded(big, small, "k", "inner", max_rows=0)) == rows(big.join(small, "k", "inner"))

@@ -39,12 +39,36 @@ def bounded(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Dat
     return small
 
 
+HOT_SHARE = 0.01
+
+
 def join_bounded(
     big: DataFrame,
     small: DataFrame,
-    on: str | list[str],
+    on: str,
     how: str = "inner",
     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    hot_share: float = HOT_SHARE,
 ) -> DataFrame:
-    """``big.join(small, on, how)`` broadcasting ``small`` only behind a measured size bound."""
-    return big.join(bounded(small, max_rows), on, how)
+    """``big.join(small, on, how)`` broadcasting ``small`` only behind a measured size bound.
+
+    When ``small`` is too large to broadcast, the join is split by key heat instead of relying on
+    one shuffle join: keys holding at least ``hot_share`` of ``big`` (found with a map-side
+    combined count; there are at most 1 / hot_share of them) join a broadcast of just their
+    ``small`` rows, and the other rows take the shuffle join. A key with a third of all rows then
+    never lands in one shuffle partition. ``small`` must hold each key at most a bounded number of
+    times (a dimension keyed on ``on``).
+    """
+    side = materialized(small)
+    if side.count() <= max_rows:
+        return big.join(F.broadcast(side), on, how)
+    total = big.count()
+    heat = big.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    hot_keys = [r[on] for r in heat.where(F.col("_n") >= F.lit(total * hot_share)).select(on).collect()]
+    if not hot_keys:
+        return big.join(side, on, how)
+    is_hot = F.col(on).isin(hot_keys)
+    hot_side = bounded(side.where(is_hot), max(max_rows, len(hot_keys) * 16))
+    cold = big.where(~is_hot | F.col(on).isNull()).join(side.where(~is_hot), on, how)
+    hot = big.where(is_hot).join(hot_side, on, how)
+    return cold.unionByName(hot)
