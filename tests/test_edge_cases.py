@@ -268,6 +268,7 @@ def _responses(spark, bodies, entity="sales", status=200):
 
 
 def test_envelope_outcomes(spark):
+    # made-up response bodies for the test, some deliberately cut off or malformed
     bodies = ["{}", '{"items": []}', '{"items": 3}', '{"items": null}', '{"items": [{"id": 1', None, '{"items":[{}],"total_items":5}']
     health = {r["response_id"]: (r["outcome"], r["n_records"], r["total_items"]) for r in api_pages.page_health(_responses(spark, bodies)).collect()}
     assert health == {

@@ -1,4 +1,4 @@
-"""Scalar rules: composite keys and record contracts as arrays of broken-rule names."""
+"""Scalar rules: composite keys and record rules as arrays of broken-rule names."""
 
 from __future__ import annotations
 

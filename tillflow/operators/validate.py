@@ -1,4 +1,4 @@
-"""Record contracts: every row gets the ordered list of rules it breaks and a ``valid`` flag.
+"""Record rules: every row gets the ordered list of rules it breaks and a ``valid`` flag.
 
 Rows are never dropped here; :func:`split_valid` separates the valid rows (which move on) from the
 rejected ones (quarantined with their reasons).
@@ -63,6 +63,14 @@ def validate_sales(decoded: DataFrame) -> DataFrame:
     return _finish(decoded, errors)
 
 
+def publish_split(checked: DataFrame, root: str, name: str, publish) -> DataFrame:
+    """Write checked rows once, split by ``valid`` (``valid=true`` moves on, ``valid=false`` is the
+    quarantine with reasons), and return the written rows."""
+    spark = checked.sparkSession
+    path = publish(checked, root, name, partition_by=["valid"])
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
+
+
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows without the rule columns, rejected rows with their errors)."""
     valid = checked.where(F.col("valid")).drop("errors", "valid")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import parse_iso_utc, whole_seconds
 from tillflow.operators import audits, cursor
 from tillflow.operators.joins import bounded
-from tillflow.operators.validate import validate_sales
+from tillflow.operators.validate import publish_split, validate_sales
 from tillflow.plans.silver import silver_headers
 from tillflow.plans.storage import publish, read_json_lines, write_json_lines
 from tillflow.session import configure, new_run_dir
@@ -182,7 +182,8 @@ def validate_sale_records(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded sale record with the sale and line rules it breaks."""
     configure(spark)
     checked = validate_sales(api_pages.decode_sales(tables.api_responses(spark, root)))
-    return checked.select("response_id", "record_pos", "id", "errors", "valid")
+    written = publish_split(checked, new_run_dir(spark, "validate-sales"), "sale_records", publish)
+    return written.select("response_id", "record_pos", "id", "errors", "valid")
 
 
 # --- staging in the silver shape ----------------------------------------------------------------

@@ -30,7 +30,7 @@ from tillflow.operators.silver import (
     load_lines,
     load_products,
 )
-from tillflow.operators.validate import validate_customers, validate_products
+from tillflow.operators.validate import publish_split, validate_customers, validate_products
 from tillflow.plans.storage import publish
 from tillflow.session import configure, new_run_dir
 from tillflow.sources import tables
@@ -201,13 +201,15 @@ def parse_sale_times(spark: SparkSession, root: str) -> DataFrame:
 def validate_product_records(spark: SparkSession, root: str) -> DataFrame:
     """Every landed product row with the product rules it breaks."""
     configure(spark)
-    return validate_products(tables.product_batches(spark, root))
+    checked = validate_products(tables.product_batches(spark, root))
+    return publish_split(checked, new_run_dir(spark, "validate-products"), "product_records", publish)
 
 
 def validate_customer_records(spark: SparkSession, root: str) -> DataFrame:
     """Every landed customer row with lists defaulted to [] and the customer rules it breaks."""
     configure(spark)
-    return validate_customers(tables.customer_batches(spark, root))
+    checked = validate_customers(tables.customer_batches(spark, root))
+    return publish_split(checked, new_run_dir(spark, "validate-customers"), "customer_records", publish)
 
 
 def amended_sales(spark: SparkSession, root: str) -> DataFrame:
