@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import norm_rows, spark_rows
 from tillflow.operators import cursor
+from tillflow.operators.quality import QualityCheckFailed, quality_report, raise_on_failure
 from tillflow.plans import exports, gold, ingest, refresh, silver
 from tillflow.plans.storage import read_current
 from tillflow.sources import api_pages, tables
@@ -168,3 +169,10 @@ def test_catalogue_page_in_code_point_order(spark, sf0001):
     assert {r["total_items"] for r in page} == {silver.silver_products(spark, sf0001).count()}
     with pytest.raises(ValueError):
         silver.catalogue_page_with_total(spark, sf0001, 251)
+
+
+def test_quality_checks_can_fail_the_run(spark):
+    # made-up keys for the test: one repeated value and one NULL
+    df = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    with pytest.raises(QualityCheckFailed):
+        raise_on_failure(quality_report([(df, "m", "k")]))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import audits, models, sketches
-from tillflow.operators.quality import quality_report
+from tillflow.operators.quality import quality_report, raise_on_failure
 from tillflow.plans.silver import silver_customers, silver_headers, silver_lines, silver_products
 from tillflow.plans.storage import materialize
 from tillflow.session import configure, new_run_dir
@@ -71,22 +71,27 @@ def mart_sales_by_customer(spark: SparkSession, root: str) -> DataFrame:
     return models.mart_sales_by_customer(sales_fact(spark, root, extra=("customer_id",)))
 
 
-def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+def run_quality_checks(spark: SparkSession, root: str, fail_on_failure: bool = False) -> DataFrame:
     """The six key checks (not_null, unique) on dim_product, dim_customer and sales_item.
 
-    The product table is built once and feeds both the dimension and the fact, so the plan
-    shares its scan and shuffles.
+    The report is written below a fresh run folder and returned; with ``fail_on_failure`` the run
+    raises when any check fails (after the report is written). The product table is built once
+    and feeds both the dimension and the fact, so the plan shares its scan and shuffles.
     """
     configure(spark)
     products = silver_products(spark, root)
     fact = models.sales_item(silver_lines(spark, root), silver_headers(spark, root), products)
-    return quality_report(
+    report = quality_report(
         [
             (models.dim_product(products), "dim_product", "product_id"),
             (models.dim_customer(silver_customers(spark, root)), "dim_customer", "customer_id"),
             (fact, "sales_item", "sales_item_id"),
         ]
     )
+    written = materialize(report, new_run_dir(spark, "quality"), "quality_report").orderBy("check_name")
+    if fail_on_failure:
+        raise_on_failure(written)
+    return written
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
