@@ -6,16 +6,16 @@ rejected whole; every other batch inserts its new keys and replaces all other co
 ones, so the last accepted delivery of a key wins.
 
 Loading many batches is one set operation rather than a loop: after dropping rejected batches,
-each key keeps the row of its greatest (label, batch id). That is a ``max_by`` aggregate, which
-combines partially on the map side, so a key delivered in every batch never gathers its rows in
-one task.
+each key keeps the row of its greatest (label, batch id): a ``row_number`` window per key whose
+group is bounded by the number of accepted batches (a batch holds a key at most once), with a
+partial group limit before the shuffle.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, bounded
@@ -89,12 +89,14 @@ def latest_per_key(
     """One row per key: the values of its row with the greatest ``order`` tuple.
 
     ``columns`` are the value columns kept (default: every non-key column). Ties on the order
-    tuple must not occur; accepted batches hold each key once.
+    tuple must not occur; accepted batches hold each key once, so a key's group never exceeds
+    the number of accepted batches, however hot the key. ``row_number() == 1`` lets Spark place a
+    partial group limit before the shuffle, so each map task already keeps one row per key.
     """
     values = columns if columns is not None else [c for c in rows.columns if c not in keys]
-    carried = list(dict.fromkeys([*values, *order]))
-    winner = F.max_by(F.struct(*carried), F.struct(*order)).alias("_w")
-    return rows.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).select(*keys, *values)
 
 
 def load_batches(
