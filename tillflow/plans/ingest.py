@@ -2,7 +2,7 @@
 
 Every page of the requested range is read (the source's ``total_items`` is never trusted as a row
 count). When a sale arrives in several pages, the latest fetch wins: the greatest (received_at,
-response_id), then the last position in that page. That choice is a ``max_by`` aggregate per id.
+response_id), then the last position in that page: a ``row_number`` window per id.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import parse_iso_utc, whole_seconds
 from tillflow.operators import audits, cursor
+from tillflow.operators.batches import latest_per_key
 from tillflow.operators.joins import bounded
 from tillflow.operators.validate import publish_split, validate_sales
 from tillflow.plans.silver import silver_headers
@@ -107,12 +108,18 @@ def stamp_batch(
 
 
 def latest_fetch(decoded: DataFrame) -> DataFrame:
-    """One row per non-NULL id: the record of the latest page, then the last position in it."""
+    """One row per non-NULL id: the record of the latest page, then the last position in it.
+
+    A sale's group holds one row per page that delivered it, so it stays small however often
+    the sale is re-fetched.
+    """
     rows = decoded.where(F.col("id").isNotNull())
-    order = F.struct("received_at", "response_id", "record_pos")
-    value = F.struct("datetime", "total_amount", "customer_id", "items", "response_id", "record_pos")
-    won = rows.groupBy("id").agg(F.max_by(value, order).alias("_w"))
-    return won.select("id", "_w.*")
+    return latest_per_key(
+        rows,
+        ["id"],
+        order=("received_at", "response_id", "record_pos"),
+        columns=["datetime", "total_amount", "customer_id", "items", "response_id", "record_pos"],
+    )
 
 
 def _sale_summary(latest: DataFrame) -> DataFrame:
