@@ -12,7 +12,12 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """The complete statement ``WITH <silver tables> <body of name.sql>``."""
+    """The complete statement ``WITH <silver tables> <body of name.sql>``.
+
+    A body whose first statement line is a CTE (``name AS (``) extends the WITH list.
+    """
     ctes = (_HERE / "silver_tables.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text()
-    return f"WITH {ctes}\n{body}"
+    first = next(line for line in body.splitlines() if line.strip() and not line.lstrip().startswith("--"))
+    joiner = ",\n" if first.rstrip().endswith("AS (") else "\n"
+    return f"WITH {ctes}{joiner}{body}"
