@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.decontamination import find_leaks
 from tillflow.llm.sharding import assign_shards
 from tillflow.session import configure
 from tillflow.sources.tables import read_table
@@ -22,3 +23,9 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the share of the item's shingles found."""
+    configure(spark)
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
