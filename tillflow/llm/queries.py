@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.decontamination import find_leaks
+from tillflow.llm.repetition import little_repeated, measure_repetition
 from tillflow.llm.sharding import assign_shards
+from tillflow.llm.toxicity import fit_toxicity, toxicity_score
 from tillflow.session import configure
 from tillflow.sources.tables import read_table
 
@@ -29,3 +31,33 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that a document contains, with the share of the item's shingles found."""
     configure(spark)
     return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def held_out(key: str = "doc_id"):
+    """Whether a document belongs to the fifth that no label is learnt from."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document; `held_out` marks those whose labels the model never saw."""
+    documents = read_table(configure(spark), root, "documents")
+    labels = read_table(spark, root, "labels").where(~held_out())
+    model = fit_toxicity(documents, labels, "doc_id", "text", "toxic")
+    scored = documents.select("doc_id", held_out().alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are long enough and repeat little, with the counts behind the verdict."""
+    report = measure_repetition(read_table(configure(spark), root, "documents"))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return report.select(
+        "doc_id",
+        *counts,
+        base_failed.alias("base_failed"),
+        (~base_failed & little_repeated()).alias("kept"),
+        "n_passage_words",
+        "longest_repeat",
+        "passages",
+    )
