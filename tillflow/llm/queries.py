@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.decontamination import find_leaks
+from tillflow.llm.packing import pack_documents
 from tillflow.llm.repetition import little_repeated, measure_repetition
 from tillflow.llm.sharding import assign_shards
+from tillflow.llm.token_counts import count_line_tokens
 from tillflow.llm.toxicity import fit_toxicity, toxicity_score
 from tillflow.session import configure
 from tillflow.sources.tables import read_table
@@ -61,3 +65,25 @@ def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
         "longest_repeat",
         "passages",
     )
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens.
+
+    `tokenizers` is the folder of tokenizer files, by default the one TOKENIZER_DIR names.
+    """
+    file = _tokenizer_file("word_bpe_49k.json", tokenizers)
+    packed = pack_documents(read_table(configure(spark), root, "documents"), file, end_id=1)
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def line_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The tokens of every line of every document, counted on one encoding of the whole text."""
+    file = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
+    return count_line_tokens(read_table(configure(spark), root, "documents"), file)
