@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.decontamination import find_leaks
+from tillflow.llm.line_dedup import dedup_lines
 from tillflow.llm.packing import pack_documents
 from tillflow.llm.repetition import little_repeated, measure_repetition
 from tillflow.llm.sharding import assign_shards
@@ -87,3 +88,8 @@ def line_token_counts(spark: SparkSession, root: str, tokenizers: str | None = N
     """The tokens of every line of every document, counted on one encoding of the whole text."""
     file = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
     return count_line_tokens(read_table(configure(spark), root, "documents"), file)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, exactly or but for one character."""
+    return dedup_lines(read_table(configure(spark), root, "documents"))
