@@ -12,6 +12,7 @@ from tillflow.llm.line_dedup import dedup_lines
 from tillflow.llm.packing import pack_documents
 from tillflow.llm.repetition import little_repeated, measure_repetition
 from tillflow.llm.sharding import assign_shards
+from tillflow.llm.similar_sets import similar_documents
 from tillflow.llm.token_counts import count_line_tokens
 from tillflow.llm.toxicity import fit_toxicity, toxicity_score
 from tillflow.session import configure
@@ -93,3 +94,8 @@ def line_token_counts(spark: SparkSession, root: str, tokenizers: str | None = N
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, exactly or but for one character."""
     return dedup_lines(read_table(configure(spark), root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest doc_id that links of 80 % equal shingles connect it to."""
+    return similar_documents(read_table(configure(spark), root, "documents"))
