@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,30 +17,55 @@ from tokenizers import Tokenizer
 GROUP_BYTES = 4 << 20
 #: Sequence numbers set aside for each group.
 GROUP_SEQUENCES = 1 << 32
-#: Words whose ids a task remembers.
-REMEMBERED = 300_000
+#: Words whose ids a worker process remembers; the first ones seen, which are the most frequent.
+REMEMBERED = 600_000
+#: Words handed to the tokenizer at once.
+ENCODED_AT_ONCE = 20_000
 
 
 class WordEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers whose tokens never span white space and that drop it: a text's ids are then
-    those of its words in a row, and each word is encoded once.
+    For tokenizers that take upper as lower case, drop white space, and part letters from the
+    punctuation after them: a text's ids are then those of its words in a row, and each word is
+    encoded once, without the comma or full stop that ends it.
     """
 
     def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        self._ends = self._encode([b",", b"."])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        worded = [text.split() for text in texts]
-        missing = list(set().union(*worded) - self._known.keys())
-        if len(self._known) + len(missing) > REMEMBERED:
-            self._known.clear()
-            missing = list(set().union(*worded))
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, encoded, strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in worded]
+        # The names of special tokens have a case, and start with these two characters.
+        worded = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        missing = set().union(*worded) - self._known.keys()
+        ended = {w for w in missing if w[-1:] in self._ends and w[-2:-1].isalpha()}
+        cores = {w[:-1] for w in ended}
+        ids = self._encode(list((missing - ended | cores) - self._known.keys()))
+        known = self._known
+        ids |= {w: (ids[w[:-1]] if w[:-1] in ids else known[w[:-1]]) + self._ends[w[-1:]] for w in ended}
+        if len(known) + len(ids) <= REMEMBERED:
+            known.update(ids)
+            return [b"".join(map(known.__getitem__, words)) for words in worded]
+        return [b"".join([known[w] if w in known else ids[w] for w in words]) for words in worded]
+
+    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+        found: dict[bytes, bytes] = {}
+        for at in range(0, len(words), ENCODED_AT_ONCE):
+            part = words[at : at + ENCODED_AT_ONCE]
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)]
+            ends = (4 * np.cumsum([len(i) for i in ids])).tolist()
+            flat = np.array([*chain.from_iterable(ids)], "<u4").tobytes()
+            found.update((w, flat[a:b]) for w, a, b in zip(part, [0, *ends], ends, strict=False))
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, shared by the tasks that a worker process runs in turn."""
+    return WordEncoder(path)
 
 
 class CapacityTournament:
@@ -103,7 +131,7 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_sequence = WordEncoder(tokenizer), {}
+        encoder, next_sequence = word_encoder(tokenizer), {}
         for group, keys, texts in _groups(batches):
             ids = [encoded + end for encoded in encoder.encode(texts)]
             tokens = np.array([len(i) // 4 for i in ids])
