@@ -30,10 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines seen earlier; those that held nothing else go."""
-    cleaned = dedup_lines(docs.withColumn("n_chars", F.col("text").rlike(_WORD).cast("long")))
-    emptied = F.coalesce((F.col("n_chars") == 1) & ~F.col("text").rlike(_WORD), F.lit(False))
-    return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without the lines seen earlier; those that held nothing else go."""
+    worded = F.coalesce(F.col("text").rlike(_WORD), F.lit(False))
+    cleaned = dedup_lines(docs.withColumn("_was_worded", worded)).where(~F.col("_was_worded") | worded)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,13 +107,12 @@ def test_near_duplicates_agree_with_a_comparison_of_all_pairs(spark):
     assert similar_documents(frame.limit(0)).count() == 0
 
 
-def test_allocation_takes_the_least_crowded_segments():
-    import numpy as np
-
-    heat, tokens = np.array([40, 2, 1, 5]), np.array([3, 1, 3, 3])
-    assert allocate(heat, tokens, 1).tolist() == [-1, 0, 0, -1]
-    assert allocate(heat, tokens, 3).tolist() == [-1, 0, 1, 0]
-    assert allocate(heat, tokens, 5) is None
+def test_allocation_takes_the_steps_that_meet_the_fewest_sets():
+    equal, near = np.array([90, 2, 0, 5]), np.array([1, 99, 3, 1])
+    assert allocate(equal, near, 1).tolist() == [-1, 0, 0, -1]
+    assert allocate(equal, near, 2).tolist() == [-1, 0, 1, -1]
+    assert allocate(equal, near, 4).tolist() == [-1, 0, 1, 1]
+    assert allocate(equal, near, 5) is None
 
 
 def test_components_of_chains_stars_and_rings(spark):

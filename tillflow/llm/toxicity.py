@@ -132,7 +132,7 @@ def _fit(held: list[np.ndarray], label: np.ndarray, n_features: int) -> tuple[di
     return {int(f): float(v) for f, v in zip(best, w[:-1], strict=True)}, float(w[-1])
 
 
-def toxicity_score(text: Column, model: ToxicityModel) -> Column:
+def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """The probability that a text is toxic; null counts as empty."""
 
     @F.pandas_udf("double")
