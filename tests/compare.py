@@ -30,7 +30,7 @@ def norm_value(v):
     if v is None:
         return None
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 8)
+        return v.normalize()  # exact, whatever the number of places
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 8)
     if isinstance(v, dt.datetime):

@@ -23,43 +23,20 @@ def unscaled(col: Column, scale: int = 4) -> Column:
 
 
 def round_div(n: Column, d: Column) -> Column:
-    """n / d for integer decimals, rounded half away from zero to a long; NULL when d is 0 or NULL."""
-    an = F.abs(n)
-    ad = F.abs(d)
-    magnitude = F.call_function("div", an * 2 + ad, ad * 2)
-    negative = (n < 0) != (d < 0)
-    return F.when(d == 0, F.lit(None).cast("long")).when(negative, -magnitude).otherwise(magnitude)
+    """n / d for integer decimals, rounded half away from zero; NULL when d is 0 or NULL."""
+    an, ad = F.abs(n), F.abs(d)
+    twice, over = (an * 2 + ad).cast("decimal(38,0)"), F.when(d != 0, (ad * 2).cast("decimal(38,0)"))
+    magnitude = ((twice - twice % over) / over).cast("decimal(38,0)")
+    return F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
 
 
 def scaled_decimal(units: Column, scale: int, type_: str) -> Column:
-    """An integer count (a long) of 10**-scale units as a decimal of the given type (exact).
-
-    The count is cast to decimal(20,0) first: multiplying a decimal(38,0) would exceed 38 digits
-    and make Spark drop fractional places.
-    """
-    return (units.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(type_)
-
-
-# Bounds under which the long-integer path is exact: unscaled values stay below 2**53 when read
-# through a double, and every intermediate (2|n| + |d|) stays below 2**63.
-_FAST_PRICE = 1_000_000
-_FAST_QUANTITY = 10_000
-_FAST_AMOUNT = 10_000_000_000
-_FAST_MEAN_VALUE = 100_000_000_000
-
-
-def unscaled_long(col: Column, scale: int = 4) -> Column:
-    """The decimal ``col`` times 10**scale as a long; exact while |col| * 10**scale < 2**52.
+    """An integer count of 10**-scale units as a decimal of the given type; NULL where that is too narrow.
 
-    The scaled double lies within a rounding error of an integer, so ``rint`` recovers it
-    (``round`` on doubles goes through BigDecimal and is several times slower).
+    Multiplying a decimal(38,0) would exceed 38 digits and make Spark drop fractional places, so
+    the count is narrowed first.
     """
-    return F.rint(col.cast("double") * F.lit(float(10**scale))).cast("long")
-
-
-def _long_round_div(n: Column, d: Column) -> Column:
-    magnitude = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
-    return F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
+    return (units.try_cast("decimal(28,0)") * F.lit(Decimal(1).scaleb(-scale))).try_cast(type_)
 
 
 def _ratio_ok(amount: Column, unit_amount: Column, quantity: Column) -> Column:
@@ -86,45 +63,25 @@ def discount_ratio(amount: Column, unit_amount: Column, quantity: Column) -> Col
 def with_discount_ratio(df: DataFrame, amount: str, unit_amount: str, quantity: str, name: str) -> DataFrame:
     """``df`` plus column ``name`` = :func:`discount_ratio` of the given columns.
 
-    Spark multiplies decimals through BigDecimal, so ordinary magnitudes take a long-integer path,
-    exact within the bounds above; larger ones use the decimal form. The integer steps are separate
-    projections so each intermediate is computed once per row.
+    The integer steps are separate projections so each intermediate is computed once per row, and
+    only for rows that have a ratio.
     """
     a, u, q = F.col(amount), F.col(unit_amount), F.col(quantity)
-    fast = (F.abs(u) < _FAST_PRICE) & (q < _FAST_QUANTITY) & (F.abs(a) < _FAST_AMOUNT)
-    staged = df.withColumns(
-        {
-            "_dr_fast": fast,
-            "_dr_a": F.when(fast, unscaled_long(a)),
-            "_dr_g": F.when(fast, unscaled_long(u) * q.cast("long")),
-        }
-    ).withColumn("_dr_n", (F.col("_dr_g") - F.col("_dr_a")) * F.lit(10000))
-    units = _long_round_div(F.col("_dr_n"), F.col("_dr_g"))
-    fast_value = (units.cast("double") / F.lit(10000.0)).cast(MONEY)
-    value = F.when(_ratio_ok(a, u, q), F.when(F.col("_dr_fast"), fast_value).otherwise(_exact_ratio(a, u, q)))
-    return staged.withColumn(name, value).drop("_dr_fast", "_dr_a", "_dr_g", "_dr_n")
-
-
-def mean_parts(value: Column, prefix: str, scale: int = 4) -> list[Column]:
-    """Aggregates for an exact mean of a decimal column: sums of unscaled values and the count.
-
-    Ordinary values are summed as longs (hash aggregation, no BigDecimal); outliers are summed
-    exactly as decimals in a second sum that is NULL unless such values occur.
-    """
-    small = F.abs(value) < _FAST_MEAN_VALUE
-    return [
-        F.sum(F.when(small, unscaled_long(value, scale))).alias(f"{prefix}_sum"),
-        F.sum(F.when(~small, unscaled(value, scale))).alias(f"{prefix}_big"),
-        F.count(value).alias(f"{prefix}_n"),
-    ]
+    has_ratio = _ratio_ok(a, u, q)
+    gross = (unscaled(u) * q.cast("decimal(10,0)")).cast("decimal(38,0)")
+    staged = df.withColumns({"_dr_a": F.when(has_ratio, unscaled(a)), "_dr_g": F.when(has_ratio, gross)})
+    staged = staged.withColumn("_dr_n", ((F.col("_dr_g") - F.col("_dr_a")) * F.lit(10000)).cast("decimal(38,0)"))
+    units = round_div(F.col("_dr_n"), F.col("_dr_g"))
+    return staged.withColumn(name, scaled_decimal(units, 4, MONEY)).drop("_dr_a", "_dr_g", "_dr_n")
+
+
+def mean_parts(value: Column, prefix: str) -> list[Column]:
+    """Aggregates for an exact mean of a decimal(18,4) column: its sum and its count."""
+    return [F.sum(value.cast("decimal(28,4)")).alias(f"{prefix}_sum"), F.count(value).alias(f"{prefix}_n")]
 
 
-def mean_from_parts(prefix: str, in_scale: int = 4, out_scale: int = 8, type_: str = MEAN) -> Column:
+def mean_from_parts(prefix: str, out_scale: int = 8, type_: str = MEAN) -> Column:
     """The mean from :func:`mean_parts`, rounded half away from zero to ``out_scale`` places."""
-    total = (
-        F.coalesce(F.col(f"{prefix}_sum"), F.lit(0)).cast("decimal(38,0)")
-        + F.coalesce(F.col(f"{prefix}_big"), F.lit(0)).cast("decimal(38,0)")
-    ).cast("decimal(38,0)")
     n = F.col(f"{prefix}_n")
-    units = round_div((total * F.lit(10 ** (out_scale - in_scale))).cast("decimal(38,0)"), n.cast("decimal(38,0)"))
-    return F.when(n > 0, scaled_decimal(units, out_scale, type_))
+    total = unscaled(F.col(f"{prefix}_sum"), out_scale)
+    return F.when(n > 0, scaled_decimal(round_div(total, n.cast("decimal(38,0)")), out_scale, type_))

@@ -28,21 +28,24 @@ def sales_without_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def unknown_sku_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per unmatched SKU text (NULL included): line count, distinct sales, summed amount."""
-    unmatched = lines.join(products.select("product_sku"), "product_sku", "left_anti")
-    return unmatched.groupBy("product_sku").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.countDistinct("sale_id").alias("n_sales"),
-        F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
+    """Per unmatched SKU text (NULL included): line count, distinct sales, summed amount.
+
+    Lines are summed per SKU and sale before the join, and per SKU after it, so no task gets all
+    lines of a common SKU.
+    """
+    per_sale = lines.groupBy("product_sku", "sale_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount"))
+    per_sku = per_sale.groupBy("product_sku").agg(
+        F.sum("_n").alias("n_lines"), F.count("sale_id").alias("n_sales"), F.sum("_amount").cast(MONEY_SUM).alias("total_amount")
     )
+    return per_sku.join(products.select("product_sku"), "product_sku", "left_anti")
 
 
 def unknown_customer_sales(headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Per unmatched customer id (NULL included): sale count and summed header totals."""
-    unmatched = headers.join(customers.select("customer_id"), "customer_id", "left_anti")
-    return unmatched.groupBy("customer_id").agg(
+    per_customer = headers.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_sales"), F.sum("total_amount").cast(MONEY_SUM).alias("total_amount")
     )
+    return per_customer.join(customers.select("customer_id"), "customer_id", "left_anti")
 
 
 def header_line_total_mismatch(headers: DataFrame, lines: DataFrame) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillflow.session import shared_dir
 
-# Default ceiling on broadcast rows. Sides used here are narrow (a key and a few values), so this
-# keeps each broadcast well under the 8 GB hard limit and typically under a few hundred MB.
+# Ceilings on a broadcast side. In memory it takes a few times its bytes, on every machine.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -26,15 +28,35 @@ def materialized(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: the length of its texts, and 8 for each fixed-size value."""
+    parts = []
+    for field in df.schema:
+        value, kind = F.col(f"`{field.name}`"), field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            parts.append(F.coalesce(F.octet_length(value), F.lit(0)))
+        elif isinstance(kind, (ArrayType, MapType, StructType)):
+            parts.append(F.octet_length(F.to_json(F.struct(value))))
+        else:
+            parts.append(F.lit(8))
+    return reduce(Column.__add__, parts).cast("long")
+
+
+def _fits(side: DataFrame, max_rows: int) -> bool:
+    """Whether a written side is small enough to broadcast, by its rows and bytes."""
+    rows, size = side.agg(F.count(F.lit(1)), F.sum(_row_bytes(side))).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def bounded(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` unchanged.
+    """``broadcast(small)`` when it has at most ``max_rows`` rows and few enough bytes, else ``small`` unchanged.
 
     The side is first written once as a table in the shared folder (its lineage cut, so a lost
     executor never recomputes it), then counted from that copy. Beyond the bound the planner uses
     a shuffle join, where adaptive execution still splits skewed partitions.
     """
     small = materialized(small)
-    if small.count() <= max_rows:
+    if _fits(small, max_rows):
         return F.broadcast(small)
     return small
 
@@ -60,7 +82,7 @@ def join_bounded(
     times (a dimension keyed on ``on``).
     """
     side = materialized(small)
-    if side.count() <= max_rows:
+    if _fits(side, max_rows):
         return big.join(F.broadcast(side), on, how)
     total = big.count()
     heat = big.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_n"))

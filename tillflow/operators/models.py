@@ -90,6 +90,17 @@ def sales_item(
     return fact_columns(enriched, extra)
 
 
+def timed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The fact's time, amount, quantity and SKU, for reports that need no product attribute."""
+    h = headers.select(F.col("id").alias("sale_id"), utc_wall_clock(F.col("datetime")).alias("sales_datetime"))
+    return lines.join(h, "sale_id").select(
+        "sales_datetime",
+        F.col("amount").cast(MONEY).alias("item_amount"),
+        F.col("quantity").cast(MONEY).alias("item_quantity"),
+        "product_sku",
+    )
+
+
 def kpis(fact: DataFrame, *group: Column) -> DataFrame:
     """Units, revenue and exact mean discount of fact rows per group."""
     agg = fact.groupBy(*group).agg(
@@ -97,7 +108,7 @@ def kpis(fact: DataFrame, *group: Column) -> DataFrame:
         F.sum("item_amount").cast(MONEY_SUM).alias("total_revenue"),
         *mean_parts(F.col("discount_perc"), "_disc"),
     )
-    names = [g for g in agg.columns if g not in ("total_units", "total_revenue", "_disc_sum", "_disc_big", "_disc_n")]
+    names = [g for g in agg.columns if g not in ("total_units", "total_revenue", "_disc_sum", "_disc_n")]
     return agg.select(*names, "total_units", "total_revenue", mean_from_parts("_disc").alias("avg_discount"))
 
 

@@ -1,7 +1,7 @@
 """Gold jobs: dimensions, the sales fact, KPI marts, key checks and analyses of silver data.
 
-``build_*`` jobs publish their model as a whole-table replacement below a fresh run folder and
-return the published table. The others return DataFrames over silver tables computed in the same
+``build_*`` jobs replace the whole table of their model in the shared folder's ``gold`` and return
+the published table. The others return DataFrames over silver tables computed in the same
 plan, so Catalyst prunes every column a job does not need down to the landed-table scans.
 """
 
@@ -14,7 +14,7 @@ from tillflow.operators import audits, models, sketches
 from tillflow.operators.quality import quality_report, raise_on_failure
 from tillflow.plans.silver import silver_customers, silver_headers, silver_lines, silver_products
 from tillflow.plans.storage import materialize
-from tillflow.session import configure, new_run_dir
+from tillflow.session import configure, new_run_dir, shared_dir
 
 
 def sales_fact(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -25,7 +25,7 @@ def sales_fact(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> D
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return materialize(df, new_run_dir(spark, f"gold-{name}"), name)
+    return materialize(df, f"{shared_dir(spark)}/gold", name)
 
 
 def build_dim_product(spark: SparkSession, root: str) -> DataFrame:
@@ -74,18 +74,16 @@ def mart_sales_by_customer(spark: SparkSession, root: str) -> DataFrame:
 def run_quality_checks(spark: SparkSession, root: str, fail_on_failure: bool = False) -> DataFrame:
     """The six key checks (not_null, unique) on dim_product, dim_customer and sales_item.
 
-    The report is written below a fresh run folder and returned; with ``fail_on_failure`` the run
-    raises when any check fails (after the report is written). The product table is built once
-    and feeds both the dimension and the fact, so the plan shares its scan and shuffles.
+    The models are published first and checked as published. The report is written below a fresh
+    run folder and returned; with ``fail_on_failure`` the run raises when any check fails (after
+    the report is written).
     """
     configure(spark)
-    products = silver_products(spark, root)
-    fact = models.sales_item(silver_lines(spark, root), silver_headers(spark, root), products)
     report = quality_report(
         [
-            (models.dim_product(products), "dim_product", "product_id"),
-            (models.dim_customer(silver_customers(spark, root)), "dim_customer", "customer_id"),
-            (fact, "sales_item", "sales_item_id"),
+            (build_dim_product(spark, root), "dim_product", "product_id"),
+            (build_dim_customer(spark, root), "dim_customer", "customer_id"),
+            (build_sales_item(spark, root), "sales_item", "sales_item_id"),
         ]
     )
     written = materialize(report, new_run_dir(spark, "quality"), "quality_report").orderBy("check_name")
@@ -97,7 +95,7 @@ def run_quality_checks(spark: SparkSession, root: str, fail_on_failure: bool = F
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Top ten SKUs by revenue per calendar month."""
     configure(spark)
-    return models.top_products_by_revenue(sales_fact(spark, root))
+    return models.top_products_by_revenue(models.timed_lines(silver_lines(spark, root), silver_headers(spark, root)))
 
 
 def revenue_by_supplier_month(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +166,8 @@ def hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
     The batch counterpart of the hourly stream, for reconciling it or rebuilding it from scratch.
     """
     configure(spark)
-    return models.hourly_revenue(sales_fact(spark, root)).orderBy(F.asc_nulls_last("hour"))
+    fact = models.timed_lines(silver_lines(spark, root), silver_headers(spark, root))
+    return models.hourly_revenue(fact).orderBy(F.asc_nulls_last("hour"))
 
 
 def silver_freshness(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Whole refresh and the restartable header load.
 
-The refresh runs silver loads, then gold models, then key checks. Gold models read the silver
+The refresh runs silver loads, then gold models, then key checks. A refresh into a warehouse that
+already holds silver tables applies only the batches landed since. Gold models read the silver
 tables back from their published versions, so every model starts from written data instead of
 recomputing the silver plans.
 
@@ -31,8 +32,26 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
+def load_pending(spark: SparkSession, name: str, batches: DataFrame, silver: str, meta: str) -> DataFrame:
+    """Apply the batches labelled after the last loaded one to the stored table; returns the new version.
+
+    The label is committed with the table, so a stop between the two is impossible.
+    """
+    spec = schemas.SILVER[name]
+    entry = current_entry(spark, silver, name)
+    pending = batches if entry is None else batches.where(F.col("batch_label") > F.lit(entry["note"]))
+    last = pending.agg(F.max("batch_label")).first()[0]
+    if last is None:
+        return read_current(spark, silver, name, spec.ddl)
+    checks = spark.read.parquet(publish(CHECKERS[name](pending), meta, f"{name}_batch_checks"))
+    changes, _ = LOADERS[name](pending, checks=checks)
+    if entry is not None:
+        changes = upsert(read_current(spark, silver, name), changes, spec.keys)
+    return spark.read.parquet(publish(changes, silver, name, note=last))
+
+
 def refresh(spark: SparkSession, root: str, warehouse: str, fail_on_check: bool = False) -> DataFrame:
-    """One whole refresh from the landed batches under ``root`` into ``warehouse``; returns the mart."""
+    """Bring ``warehouse`` up to date with the landed batches under ``root``; returns the mart."""
     configure(spark)
     silver = f"{warehouse}/silver"
     gold = f"{warehouse}/gold"
@@ -45,11 +64,10 @@ def refresh(spark: SparkSession, root: str, warehouse: str, fail_on_check: bool
         "sales_customer": tables.sale_header_batches(spark, root),
         "sales_product": tables.sale_line_batches(spark, root),
     }.items():
-        checks = spark.read.parquet(publish(CHECKERS[name](batches), meta, f"{name}_batch_checks"))
-        table, _ = LOADERS[name](batches, checks=checks)
-        loaded[name] = spark.read.parquet(publish(table, silver, name))
+        loaded[name] = load_pending(spark, name, batches, silver, meta)
         if name == "sales_customer":
-            state = tables.ingestion_state(spark, root)
+            started = current_entry(spark, meta, "ingestion_state") is not None
+            state = read_current(spark, meta, "ingestion_state") if started else tables.ingestion_state(spark, root)
             publish(cursor.advance_after_headers(state, loaded[name], _now()), meta, "ingestion_state")
 
     dim_product = materialize(models.dim_product(loaded["products"]), gold, "dim_product")

@@ -6,12 +6,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs depend on for correct results (UTC wall clock) and for scale (AQE).
+# Settings the jobs depend on for correct results (UTC wall clock), for scale (AQE), and for
+# bounded memory where Python tasks read long texts (bytes in a batch).
 _REQUIRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
@@ -27,11 +29,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written state: the session's ``spark.checkpoint.dir``.
 
     Jobs write tables, reports and stream checkpoints below it, so on a cluster it must name a
-    shared file system (HDFS, object store). Only when the session names none is one set, below
-    the session's warehouse folder (the configured home of managed tables).
+    shared file system (HDFS, object store), and a session without one is refused. Only a local
+    session that names none gets one, below its warehouse folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.conf.get("spark.master", "local")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_tillflow_checkpoints")
         path = spark.sparkContext.getCheckpointDir()

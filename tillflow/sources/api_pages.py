@@ -23,6 +23,7 @@ DECLARED_FIELDS = {
 
 LINE_TYPE = "array<struct<product_sku:string,quantity:int,amount:decimal(18,4)>>"
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_WHOLE_TYPES = ("int", "bigint")
 
 
 def _kind(v: Column) -> Column:
@@ -40,14 +41,22 @@ def text_field(v: Column, name: str) -> Column:
 
 
 def number_field(v: Column, name: str, type_: str) -> Column:
-    """A numeric field (or a string holding a number) cast to ``type_``; booleans and others give NULL."""
+    """A numeric field (or a string holding a number) cast to ``type_``; booleans and others give NULL.
+
+    A number with a fraction is no value of a whole-number type, so it gives NULL there too.
+    """
     x = _field(v, name)
-    return F.when(_kind(x) != "BOOLEAN", F.try_variant_get(x, "$", type_))
+    value = F.try_variant_get(x, "$", type_)
+    if type_ in _WHOLE_TYPES:
+        whole = _kind(x).isin(*_INTEGER_KINDS, "STRING") | (F.try_variant_get(x, "$", "decimal(38,9)") % 1 == 0)
+        return F.when((_kind(x) != "BOOLEAN") & whole, value)
+    return F.when(_kind(x) != "BOOLEAN", value)
 
 
 def text_list_field(v: Column, name: str) -> Column:
-    """A list of strings, in sent order; NULL when absent, null or not a list."""
-    return F.try_variant_get(v, f"$.{name}", "array<string>")
+    """A list of strings, in sent order; NULL when absent, null or not a list, as are elements of other types."""
+    elements = F.try_variant_get(v, f"$.{name}", "array<variant>")
+    return F.transform(elements, lambda e: F.when(_kind(e) == "STRING", F.try_variant_get(e, "$", "string")))
 
 
 def envelope(responses: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """The sales API as a Spark data source: an id range read as pages fetched in parallel.
 
 ``GET <base_url>/sales?start_sales_id=<id>&limit=<n>`` returns an envelope of at most 250 sales
-from that id on. Reading ``[start_id, end_id)`` plans one input partition per page, so executors
-fetch pages concurrently instead of one process polling. Rows have the shape of the landed
+from that id on. Reading ``[start_id, end_id)`` deals the range's pages over input partitions, so
+executors fetch pages concurrently instead of one process polling. Ids may have gaps, and a page
+then runs past its own part of the range: sales beyond it belong to later pages and are left out. Rows have the shape of the landed
 ``api_responses`` table (``entity`` 'sales', the request, the status, the time and the raw body),
 so :mod:`tillflow.sources.api_pages` decodes them like landed pages.
 
@@ -28,6 +29,7 @@ SCHEMA = (
     "received_at timestamp, body string"
 )
 MAX_PAGE = 250
+MAX_PARTITIONS = 1000
 
 # A fetcher takes (options, start id, page size) and returns (HTTP status, body text or None).
 Fetcher = Callable[[dict, int, int], tuple[int, str | None]]
@@ -49,14 +51,26 @@ def http_fetch(options: dict, start_id: int, limit: int) -> tuple[int, str | Non
 
 
 class PageRange(InputPartition):
-    """One page request: ``limit`` sales from ``start_id``; ``index`` numbers the page in the range."""
+    """Pages of ``limit`` ids from ``start_id`` up to ``end_id``; ``index`` numbers the first in the whole range."""
 
-    def __init__(self, index: int, start_id: int, limit: int):
+    def __init__(self, index: int, start_id: int, end_id: int, limit: int):
         self.index = index
         self.start_id = start_id
+        self.end_id = end_id
         self.limit = limit
 
 
+def own_sales(body: str | None, start_id: int, end_id: int) -> str | None:
+    """A page's body without the sales whose id lies outside ``[start_id, end_id)``."""
+    try:
+        page = json.loads(body or "")
+        items = page["items"]
+        kept = [i for i in items if not isinstance(i.get("id"), int) or start_id <= i["id"] < end_id]
+    except (ValueError, TypeError, KeyError, AttributeError):
+        return body  # not a list of records: left as it is for the page-health report
+    return body if len(kept) == len(items) else json.dumps({**page, "items": kept}, ensure_ascii=False)
+
+
 class SalesPageReader(DataSourceReader):
     def __init__(self, options: dict, fetch: Fetcher):
         self.options = options
@@ -70,16 +84,26 @@ class SalesPageReader(DataSourceReader):
             raise ValueError(f"page_limit must be between 1 and {MAX_PAGE}")
 
     def partitions(self) -> list[PageRange]:
-        starts = range(self.start_id, self.end_id, self.limit)
-        return [PageRange(i, s, min(self.limit, self.end_id - s)) for i, s in enumerate(starts)]
+        pages = -(-(self.end_id - self.start_id) // self.limit)
+        per_partition = max(1, -(-pages // MAX_PARTITIONS))
+        found = []
+        for index in range(0, pages, per_partition):
+            start = self.start_id + index * self.limit
+            end = min(start + per_partition * self.limit, self.end_id)
+            found.append(PageRange(index, start, end, self.limit))
+        return found
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        status, body = self.fetch(self.options, partition.start_id, partition.limit)
-        if status != 200 and self.options.get("allow_errors", "false").lower() != "true":
-            raise RuntimeError(f"sales page from id {partition.start_id} failed with HTTP {status}")
-        received = dt.datetime.now(dt.timezone.utc)
-        base = int(self.options.get("response_id_base", "0"))
-        yield (base + partition.index, "sales", partition.start_id, partition.limit, status, received, body)
+        base = int(self.options.get("response_id_base", "0")) + partition.index
+        for page, start in enumerate(range(partition.start_id, partition.end_id, partition.limit)):
+            size = min(partition.limit, partition.end_id - start)
+            status, body = self.fetch(self.options, start, size)
+            if status != 200 and self.options.get("allow_errors", "false").lower() != "true":
+                raise RuntimeError(f"sales page from id {start} failed with HTTP {status}")
+            if status == 200:
+                body = own_sales(body, start, start + size)
+            received = dt.datetime.now(dt.timezone.utc)
+            yield (base + page, "sales", start, size, status, received, body)
 
 
 def sales_source(fetch: Fetcher = http_fetch) -> type[DataSource]:
