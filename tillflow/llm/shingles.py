@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes, which bounds the arrays in use.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _STEP = 0xD6E8FEB86659FD93
 
@@ -32,7 +32,6 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers of the base and of its inverse, modulo 2**64."""
 
@@ -44,6 +43,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_BASE), run(pow(_BASE, -1, 2**64))
 
 
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SLICE_BYTES + 1)
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, UTF-8 bytes, offsets) of consecutive texts; null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -77,8 +81,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
     """A hash of each word; `lower` takes A-Z as a-z."""
-    size = 1 << max(16, int(len(data)).bit_length())
-    powers, inverse = _powers(size)
+    powers, inverse = _usual_powers() if len(data) <= SLICE_BYTES else _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER_CODES if lower else _CODES)[data] * powers[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +16,17 @@ from tillflow.operators.joins import bounded, materialized
 
 #: A key held by more sets than this is crowded: its sets are compared with one of them first.
 CROWD = 32
+#: What the keys that similar sets share weigh together, at least. Half of it lies in uncrowded keys
+#: or half in crowded ones, so sets that share less of either are no candidates.
+SHARED = 1 << 20
+#: Sets that a search by segments may compare one set with; beyond that, blocks are compared.
+PARTNERS = 64
+#: Candidate pairs that a task adds up before it passes them on.
+PAIRS_HELD = 50_000
 #: Tokens of the sets that tasks search for at once (8 bytes each).
 BLOCK_TOKENS = 1_000_000
 #: Sets hashed together.
-SETS_AT_ONCE = 1000
+SETS_AT_ONCE = 200
 
 
 def fingerprint(tokens: np.ndarray) -> int:
@@ -31,12 +39,13 @@ class Segments:
     """The tokens of many sets dealt into segments by hash, for sets of one band of sizes each.
 
     A band holds the sizes above half of `top` and up to it. All sets of a band are cut into the
-    same segments, of about three tokens (fewer in small sets), so that sets which differ in d
-    tokens agree in all but d segments.
+    same segments, so that sets which differ in d tokens agree in all but d segments. Segments have
+    one or two tokens on average, one in small sets: enough segments to share, with probability
+    1 - 1e-9 or more for each set.
     """
 
     def __init__(self, tokens: np.ndarray, owner: np.ndarray, top: np.ndarray) -> None:
-        count = np.where(top <= 16, 1 << 40, np.where(top <= 64, -(-2 * top // 3), -(-top // 3))).astype(np.uint64)
+        count = np.where(top <= 32, 1 << 40, np.where(top == 64, top, -(-2 * top // 5))).astype(np.uint64)
         salt = mixed(top.astype(np.uint64))
         place = mixed(tokens ^ salt[owner]) % count[owner]
         order = np.lexsort((place, owner))
@@ -70,20 +79,32 @@ def views(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate((own, own[above])), np.concatenate((top, 2 * top[above])), differ
 
 
+def least_shared(top: int) -> int:
+    """How many segments all similar sets of a band share, and more: few sets come near the limit."""
+    return top // 16 if top > 64 else 6 if top > 16 else max(1, top // 4)
+
+
+def weight(key: int) -> int:
+    """What a key of `segment_keys` weighs: its last six bits tell its band."""
+    return -(-SHARED // least_shared(1 << (key & 63)))
+
+
 def segment_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(set, key) such that similar sets share a key.
+    """(set, key) such that the keys that similar sets share weigh SHARED or more.
 
     Sets that differ in d tokens disagree in at most d segment keys. Under one common order of
-    keys, the first d + 1 of either set then hold a key of both.
+    keys, the first d + k of either set then hold k keys of both, if they share as many.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     of, top, differ = views(sizes)
     tokens = np.concatenate([sets[s] for s in of]) if len(of) else np.zeros(0, np.uint64)
     found = Segments(tokens, np.repeat(np.arange(len(of)), sizes[of]), top)
-    order = np.lexsort((found.key, found.set))
-    view, key = found.set[order], found.key[order]
+    band = np.log2(top).astype(np.uint64)
+    keys = (found.key & ~np.uint64(63)) | band[found.set]
+    order = np.lexsort((keys, found.set))
+    view, key = found.set[order], keys[order]
     rank = np.arange(len(view)) - np.searchsorted(view, view)
-    kept = rank <= differ[view]
+    kept = rank < (differ + np.array([least_shared(int(t)) for t in top], np.int64))[view]
     return of[view[kept]], key[kept]
 
 
@@ -120,40 +141,46 @@ def _keys(documents: DataFrame, text: str, size: int) -> DataFrame:
 
 
 def _share_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key: the pairs (a, b) of sets with a common key, and for a crowded key its sets (a, key)."""
-    names = ["a", "b", "key"]
-    held_key, held, crowded, told = None, [], False, set()
+    """From rows sorted by key: the pairs (a, b) of sets with common keys and what those weigh, and
+    for a crowded key its sets (a, key) and its weight."""
+    held_key, held, crowded = None, [], False
+    pairs: Counter = Counter()
+
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([r[i] for r in found], pa.int64()) for i in range(4)], ["a", "b", "key", "weight"])
 
     def close() -> list[tuple]:
         members = sorted(set(held))
         if crowded or len(members) > CROWD:
-            return [(m, None, held_key) for m in members]
-        pairs = [(a, b) for i, b in enumerate(members) for a in members[:i]]
-        new = [p for p in pairs if p not in told]
-        told.update(new)
-        if len(told) > 500_000:
-            told.clear()
-        return [(a, b, None) for a, b in new]
+            return [(m, None, held_key, weight(held_key)) for m in members]
+        own = weight(held_key) if held else 0
+        for i, b in enumerate(members):
+            for a in members[:i]:
+                pairs[a, b] += own
+        return []
 
     for batch in batches:
         keys, prints = (c.to_numpy() for c in batch.columns)
         bounds = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
         sizes = np.diff(bounds)
         # Only the first and last key may go on in another batch; of the others, single ones are done.
-        active = np.flatnonzero((sizes > 1) | (np.arange(len(sizes)) == 0) | (np.arange(len(sizes)) == len(sizes) - 1))
-        rows: list[tuple] = []
-        for g in active:
+        active = sizes > 1
+        active[[0, -1]] = True
+        found: list[tuple] = []
+        for g in np.flatnonzero(active):
             key, members = int(keys[bounds[g]]), prints[bounds[g] : bounds[g + 1]].tolist()
             if key != held_key:
-                rows += close()
+                found += close()
                 held_key, held, crowded = key, [], False
             held += members
             if len(held) > 100 * CROWD and len(set(held)) > CROWD:
-                rows += [(m, None, key) for m in set(held)]
+                found += [(m, None, key, weight(key)) for m in set(held)]
                 held, crowded = [], True
-        yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], names)
-    rows = close()
-    yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], names)
+        if len(pairs) > PAIRS_HELD:
+            found += [(a, b, None, n) for (a, b), n in pairs.items()]
+            pairs.clear()
+        yield rows(found)
+    yield rows(close() + [(a, b, None, n) for (a, b), n in pairs.items()])
 
 
 def _sets(documents: DataFrame, wanted: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -214,12 +241,7 @@ def _dealt(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return of, top, differ, Segments(np.concatenate([sets[s] for s in of]), np.repeat(np.arange(len(of)), sizes[of]), top)
 
 
-def _whole_keys(prints: np.ndarray, sets: list[np.ndarray]) -> list[np.ndarray]:
-    of, top, _, found = _dealt(sets)
-    return [found.key, prints[of[found.set]], top[found.set]]
-
-
-def _neighbour_keys(prints: np.ndarray, sets: list[np.ndarray]) -> list[np.ndarray]:
+def _segment_rows(prints: np.ndarray, sets: list[np.ndarray]) -> list[np.ndarray]:
     """Keys of every segment, and of every segment without one of its tokens (`cut` is 1)."""
     of, _, _, found = _dealt(sets)
     keys = np.concatenate((found.key, found.without))
@@ -227,49 +249,58 @@ def _neighbour_keys(prints: np.ndarray, sets: list[np.ndarray]) -> list[np.ndarr
     return [keys, owner, np.repeat([0, 1], [len(found.key), len(found.without)])]
 
 
-def allocate(heat: np.ndarray, tokens: np.ndarray, differ: int) -> np.ndarray | None:
+def _least_common(prints: np.ndarray, sets: list[np.ndarray]) -> list[np.ndarray]:
+    """How many of its segments each set shares with any similar one, at least."""
+    of, _, differ, found = _dealt(sets)
+    common = np.bincount(found.set, minlength=len(of)) - differ
+    least = np.full(len(sets), np.iinfo(np.int64).max)
+    np.minimum.at(least, of, common)
+    return [prints, least]
+
+
+def allocate(equal: np.ndarray, near: np.ndarray, differ: int) -> np.ndarray | None:
     """How each segment of a set is searched, such that every similar set is met in one of them.
 
     -1: not at all; 0: equal segments; 1: also segments with one token more or less. A set that
     differs in `differ` tokens at most is met if the levels, each plus one, add up to more than
-    that. Segments held by the fewest sets (`heat`) come first, and crowded ones are left out;
-    None if the others do not suffice.
+    that. `equal` and `near` are the sets met by either search; the cheapest steps are taken, and
+    None is returned if they meet more than PARTNERS.
     """
-    level = np.full(len(heat), -1)
-    order = np.argsort(heat, kind="stable")
-    usable = order[heat[order] <= CROWD]
-    level[usable[: differ + 1]] = 0
-    missing = differ + 1 - len(usable)
-    if missing > 0:
-        wider = usable[tokens[usable] > 1][:missing]
-        if len(wider) < missing:
-            return None
-        level[wider] = 1
-    return level
+    chosen = np.argsort(np.concatenate((equal, np.maximum(equal, near))), kind="stable")[: differ + 1]
+    if len(chosen) <= differ or np.concatenate((equal, near))[chosen].sum() > PARTNERS:
+        return None
+    return np.bincount(chosen % len(equal), minlength=len(equal)) - 1
 
 
 def _probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys under which each view of an undecided set is searched; `cut` is the most that the found key may be cut.
+    """The keys under which each undecided set meets others; `cut` is the most that the found key may be cut.
 
-    A view whose segments are too crowded gives one row without a key.
+    A set that meets too many gives one row with `cut` -1.
     """
     for batch in batches:
-        rows: list[tuple[np.ndarray, int, int | np.ndarray]] = []
-        for print_, top, tokens, keys, heats in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            own = np.frombuffer(tokens, np.uint64)
-            _, tops, differ, found = _dealt([own])
-            view = int(np.flatnonzero(tops == top)[0])
-            heat_of = dict(zip(keys, heats, strict=True))
-            mine = np.flatnonzero(found.set == view)
-            heat = np.array([heat_of[k] for k in found.key[mine].astype(np.int64).tolist()])
-            level = allocate(heat, np.bincount(found.segment, minlength=len(found.key))[mine], int(differ[view]))
-            if level is None:
-                rows.append((np.zeros(1, np.uint64), print_, -1))
-                continue
-            rows += [(found.key[mine[level == k]], print_, k) for k in (0, 1)]
-            wide = np.zeros(len(found.key), bool)
-            wide[mine[level == 1]] = True
-            rows.append((found.without[wide[found.segment]], print_, 0))
+        rows: list[tuple[np.ndarray, int, int]] = []
+        for print_, tokens, keys, whole, cut in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            _, _, differ, found = _dealt([np.frombuffer(tokens, np.uint64)])
+            held = dict(zip(keys, zip(whole, cut, strict=True), strict=True))
+            met = np.array([held.get(k, (0, 0)) for k in found.key.astype(np.int64).tolist()]).reshape(-1, 2)
+            met_without = np.array([held.get(k, (0, 0))[0] for k in found.without.astype(np.int64).tolist()])
+            equal = np.maximum(met[:, 0] - 1, 0)  # it meets itself, too
+            near = np.bincount(found.segment, met_without, len(found.key)).astype(np.int64) + met[:, 1]
+            single = np.bincount(found.segment, minlength=len(found.key)) == 1
+            near[single] = PARTNERS + 1  # without its token it is empty, and empty segments have no key
+            own: list[tuple[np.ndarray, int, int]] = []
+            for view in range(len(differ)):
+                mine = np.flatnonzero(found.set == view)
+                level = allocate(equal[mine], near[mine], int(differ[view]))
+                if level is None:
+                    own = [(np.zeros(1, np.uint64), print_, -1)]
+                    break
+                wide = np.zeros(len(found.key), bool)
+                wide[mine[level == 1]] = True
+                own.append((found.key[mine[(level == 0) & (equal[mine] > 0)]], print_, 0))
+                own.append((found.key[mine[(level == 1) & (equal[mine] + met[mine, 1] > 0)]], print_, 1))
+                own.append((found.without[wide[found.segment] & (met_without > 0)], print_, 0))
+            rows += own
         sizes = [len(k) for k, _, _ in rows]
         yield pa.record_batch(
             [
@@ -283,15 +314,25 @@ def _probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _neighbours(undecided: DataFrame, crowd: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Candidate pairs of the undecided sets (print) with the crowd's, and those sets still undecided."""
-    keys = materialized(_of_sets(crowd, _whole_keys, "key long, print long, top long"))
-    heat = keys.groupBy("key").agg(F.count(F.lit(1)).alias("heat"))
-    own = keys.join(undecided, "print", "left_semi").join(heat, "key")
-    own = own.groupBy("print", "top").agg(F.collect_list(F.struct("key", "heat")).alias("own"))
-    searched = own.join(crowd, "print").select("print", "top", "tokens", "own.key", "own.heat")
-    probes = materialized(searched.mapInArrow(_probes, "key long, a long, cut long"))
-    index = _of_sets(crowd, _neighbour_keys, "key long, b long, held long")
-    met = probes.where("cut >= 0").join(index, "key").where("held <= cut and a != b").select("a", "b").distinct()
-    return met, probes.where("cut < 0").select(F.col("a").alias("print")).distinct()
+    index = _of_sets(crowd, _segment_rows, "key long, b long, held long")
+    searching = crowd.join(undecided, "print", "left_semi")
+    # A set of which too few segments occur in any other has no similar set.
+    common = index.where("held = 0").groupBy("key").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low != high")
+    own = _of_sets(searching, _segment_rows, "key long, print long, held long").where("held = 0")
+    shared = own.join(common, "key", "left_semi").groupBy("print").count()
+    least = _of_sets(searching, _least_common, "print long, least long")
+    hopeful = shared.join(least, "print").where(F.col("count") >= F.col("least")).select("print")
+    searching = materialized(searching.join(hopeful, "print", "left_semi"))
+    asked = _of_sets(searching, _segment_rows, "key long, a long, asked long").select("key", "a").distinct()
+    counts = index.groupBy("key").agg(F.sum(1 - F.col("held")).alias("whole"), F.sum("held").alias("cut"))
+    # Of a set's own keys, those that only it holds need no search.
+    others = asked.join(counts.where(F.col("whole") + F.col("cut") > 1), "key").groupBy("a")
+    met = others.agg(*(F.collect_list(c).alias(c) for c in ("key", "whole", "cut")))
+    rows = searching.join(met, F.col("print") == F.col("a"), "left")
+    lists = [F.coalesce(c, F.array().cast("array<long>")).alias(c) for c in ("key", "whole", "cut")]
+    probes = materialized(rows.select("print", "tokens", *lists).mapInArrow(_probes, "key long, a long, cut long"))
+    pairs = probes.where("cut >= 0").join(index, "key").where("held <= cut and a != b").select("a", "b").distinct()
+    return pairs, probes.where("cut < 0").select(F.col("a").alias("print")).distinct()
 
 
 def _searched(queries: DataFrame, crowd: DataFrame) -> DataFrame:
@@ -346,12 +387,13 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     prints = materialized(_fingerprints(documents, key, text, size))
     firsts = materialized(prints.where("n > 0").groupBy("print").agg(F.min(key).alias("first")))
     shared = _keys(documents, text, size).repartition("key").sortWithinPartitions("key")
-    shared = materialized(shared.mapInArrow(_share_keys, "a long, b long, key long"))
-    pairs = shared.where("key is null").select("a", "b").distinct()
-    crowds = materialized(shared.where("key is not null").select("key", F.col("a").alias("print")).distinct())
-
-    weight = crowds.groupBy("print").agg(F.count(F.lit(1)).alias("weight"))
-    leader = crowds.join(weight, "print").groupBy("key").agg(F.max(F.struct("weight", "print")).alias("leader"))
+    shared = materialized(shared.mapInArrow(_share_keys, "a long, b long, key long, weight long"))
+    enough = F.col("weight") * 2 >= SHARED
+    pairs = shared.where("key is null").groupBy("a", "b").agg(F.sum("weight").alias("weight")).where(enough).select("a", "b")
+    crowds = shared.where("key is not null").select("key", F.col("a").alias("print"), "weight").distinct()
+    held = crowds.groupBy("print").agg(F.sum("weight").alias("weight")).where(enough)
+    crowds = materialized(crowds.drop("weight").join(held, "print"))
+    leader = crowds.groupBy("key").agg(F.max(F.struct("weight", "print")).alias("leader"))
     led = crowds.join(leader, "key").select(F.col("leader.print").alias("a"), F.col("print").alias("b")).where("a != b")
     led = materialized(led.distinct())
 
