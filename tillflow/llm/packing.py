@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+import threading
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -21,6 +23,9 @@ GROUP_SEQUENCES = 1 << 32
 REMEMBERED = 600_000
 #: Words handed to the tokenizer at once.
 ENCODED_AT_ONCE = 20_000
+#: How long a worker process keeps them between tasks.
+IDLE_SECONDS = 3
+_MARKS = string.punctuation.encode()
 
 
 class WordEncoder:
@@ -28,24 +33,23 @@ class WordEncoder:
 
     For tokenizers that take upper as lower case, drop white space, and part letters from the
     punctuation after them: a text's ids are then those of its words in a row, and each word is
-    encoded once, without the comma or full stop that ends it.
+    encoded once, apart from the punctuation that ends it.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
-        self._ends = self._encode([b",", b"."])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         # The names of special tokens have a case, and start with these two characters.
         worded = [(text if b"<|" in text else text.lower()).split() for text in texts]
-        missing = set().union(*worded) - self._known.keys()
-        ended = {w for w in missing if w[-1:] in self._ends and w[-2:-1].isalpha()}
-        cores = {w[:-1] for w in ended}
-        ids = self._encode(list((missing - ended | cores) - self._known.keys()))
         known = self._known
-        ids |= {w: (ids[w[:-1]] if w[:-1] in ids else known[w[:-1]]) + self._ends[w[-1:]] for w in ended}
+        missing = set().union(*worded) - known.keys()
+        parts = {w: (core, w[len(core) :]) for w in missing if b"<|" not in w and (core := w.rstrip(_MARKS)) != w and core[-1:].isalpha()}
+        ids = self._encode(list((missing - parts.keys()).union(*parts.values()) - known.keys()))
+        for word, (core, mark) in parts.items():
+            ids[word] = (known[core] if core in known else ids[core]) + (known[mark] if mark in known else ids[mark])
         if len(known) + len(ids) <= REMEMBERED:
             known.update(ids)
             return [b"".join(map(known.__getitem__, words)) for words in worded]
@@ -62,10 +66,30 @@ class WordEncoder:
         return found
 
 
+class _SharedEncoder:
+    """One encoder for the tasks that a worker process runs in turn, given up when no task has used
+    it for a while, since the process may go on to other work."""
+
+    def __init__(self) -> None:
+        self._held: dict[str, WordEncoder] = {}
+        self._release: threading.Timer | None = None
+
+    def take(self, path: str) -> WordEncoder:
+        if self._release:
+            self._release.cancel()
+        return self._held.pop(path, None) or WordEncoder(path)
+
+    def give_back(self, path: str, encoder: WordEncoder) -> None:
+        self._held = {path: encoder}
+        self._release = threading.Timer(IDLE_SECONDS, self._held.clear)
+        self._release.daemon = True
+        self._release.start()
+
+
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file, shared by the tasks that a worker process runs in turn."""
-    return WordEncoder(path)
+def _shared_encoder() -> _SharedEncoder:
+    """The one of this process."""
+    return _SharedEncoder()
 
 
 class CapacityTournament:
@@ -131,7 +155,7 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_sequence = word_encoder(tokenizer), {}
+        encoder, next_sequence = _shared_encoder().take(tokenizer), {}
         for group, keys, texts in _groups(batches):
             ids = [encoded + end for encoded in encoder.encode(texts)]
             tokens = np.array([len(i) // 4 for i in ids])
@@ -147,6 +171,7 @@ def pack_documents(
                 [keys.take(pa.array(of)), pa.array(starts), pa.array(sizes), pa.array(cut, pa.binary()), pa.array(tokens[of]), pa.array(first + sequence), pa.array(offset)],
                 [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )
+        _shared_encoder().give_back(tokenizer, encoder)
 
     kind = documents.schema[key].dataType.simpleString()
     columns = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
