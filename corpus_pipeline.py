@@ -25,12 +25,13 @@ _WORD = r"[^\x20\x09-\x0D]"
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5, under a model of the labelled ones."""
-    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "toxic")
+    model = fit_toxicity(docs, read_table(configure(spark), sf_dir, "labels"), "doc_id", "text", "toxic")
     return docs.where(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines seen earlier; those that held nothing else go."""
+    configure(spark)
     worded = F.coalesce(F.col("text").rlike(_WORD), F.lit(False))
     cleaned = dedup_lines(docs.withColumn("_was_worded", worded)).where(~F.col("_was_worded") | worded)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
@@ -38,6 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates, and one of repeated rows."""
+    configure(spark)
     groups = materialized(similar_documents(docs))
     later = bounded(groups.where("component_id != doc_id").select("doc_id").distinct())
     kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
@@ -48,11 +50,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return drop_leaked(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_leaked(docs, read_table(configure(spark), sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of 2048, with the place of every piece of every document."""
+    configure(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
 
 

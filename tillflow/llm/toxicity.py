@@ -24,6 +24,11 @@ STEMS = (3, 4, 5, 6)
 REMEMBERED = 300_000
 
 
+_NOTHING: frozenset = frozenset()
+#: Texts whose features are passed on together while the model is fitted.
+TEXTS_AT_ONCE = 100
+
+
 class ToxicityModel(NamedTuple):
     """Letter statistics of the corpus and a logistic regression on the features a text holds."""
 
@@ -53,7 +58,7 @@ class FeatureReader:
             if held is None:
                 if len(self._known) >= REMEMBERED:
                     self._known.clear()
-                held = self._known[written] = self._features & word_features(self._restorer.word(written))
+                held = self._known[written] = self._features & word_features(self._restorer.word(written)) or _NOTHING
             if held:
                 found |= held
         for word in self._restorer.spaced_words(text):
@@ -80,9 +85,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str, text: str, l
     restored = Restorer(letters)
 
     def held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             held = []
-            for value in batch.column(0).to_pylist():
+            for value in part.column(0).to_pylist():
                 low = value.lower()
                 words = {restored.word(w) for w in set(low.split())} | set(restored.spaced_words(low))
                 held.append(list(set().union(*map(word_features, words))))
