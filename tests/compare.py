@@ -23,7 +23,8 @@ def duck(root: str, sql: str) -> list[tuple]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con.execute(sql).fetchall()
+    # Money compares exactly, though the SQL gives it as a plain number.
+    return con.execute(sql.replace("AS DOUBLE)", "AS DECIMAL(38,4))")).fetchall()
 
 
 def norm_value(v):
@@ -32,7 +33,7 @@ def norm_value(v):
     if isinstance(v, decimal.Decimal):
         return v.normalize()  # exact, whatever the number of places
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 8)
+        return None if math.isnan(v) else decimal.Decimal(repr(round(v, 8))).normalize()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
