@@ -249,6 +249,11 @@ def _segment_rows(prints: np.ndarray, sets: list[np.ndarray]) -> list[np.ndarray
     return [keys, owner, np.repeat([0, 1], [len(found.key), len(found.without)])]
 
 
+def _whole_segments(prints: np.ndarray, sets: list[np.ndarray]) -> list[np.ndarray]:
+    of, _, _, found = _dealt(sets)
+    return [found.key, prints[of[found.set]]]
+
+
 def _least_common(prints: np.ndarray, sets: list[np.ndarray]) -> list[np.ndarray]:
     """How many of its segments each set shares with any similar one, at least."""
     of, _, differ, found = _dealt(sets)
@@ -317,16 +322,17 @@ def _neighbours(undecided: DataFrame, crowd: DataFrame) -> tuple[DataFrame, Data
     index = _of_sets(crowd, _segment_rows, "key long, b long, held long")
     searching = crowd.join(undecided, "print", "left_semi")
     # A set of which too few segments occur in any other has no similar set.
-    common = index.where("held = 0").groupBy("key").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low != high")
-    own = _of_sets(searching, _segment_rows, "key long, print long, held long").where("held = 0")
+    common = _of_sets(crowd, _whole_segments, "key long, b long").groupBy("key").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low != high")
+    own = _of_sets(searching, _whole_segments, "key long, print long")
     shared = own.join(common, "key", "left_semi").groupBy("print").count()
     least = _of_sets(searching, _least_common, "print long, least long")
     hopeful = shared.join(least, "print").where(F.col("count") >= F.col("least")).select("print")
     searching = materialized(searching.join(hopeful, "print", "left_semi"))
-    asked = _of_sets(searching, _segment_rows, "key long, a long, asked long").select("key", "a").distinct()
+    asked = _of_sets(searching, _segment_rows, "key long, a long, asked long").distinct()
     counts = index.groupBy("key").agg(F.sum(1 - F.col("held")).alias("whole"), F.sum("held").alias("cut"))
-    # Of a set's own keys, those that only it holds need no search.
-    others = asked.join(counts.where(F.col("whole") + F.col("cut") > 1), "key").groupBy("a")
+    # A whole segment meets other whole ones and cut ones, a cut segment only whole ones.
+    meets = F.when(F.col("asked") == 0, F.col("whole") + F.col("cut") > 1).otherwise(F.col("whole") > 0)
+    others = asked.alias("own").join(counts, (F.col("own.key") == counts["key"]) & meets).select("own.a", counts["*"]).groupBy("a")
     met = others.agg(*(F.collect_list(c).alias(c) for c in ("key", "whole", "cut")))
     rows = searching.join(met, F.col("print") == F.col("a"), "left")
     lists = [F.coalesce(c, F.array().cast("array<long>")).alias(c) for c in ("key", "whole", "cut")]
