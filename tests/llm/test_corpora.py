@@ -184,6 +184,14 @@ def test_shards_are_level_and_hold_equal_texts_together(spark):
     assert assign_shards(frame.limit(0), shards=4).count() == 0
 
 
+def test_equal_texts_that_fit_in_a_shard_are_never_parted(spark):
+    texts = ["a" * 84] * 90 + ["b" * 84] * 60 + [f"{i:084}" for i in range(250)]  # 0.9 and 0.6 of a shard's share
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = assign_shards(frame, shards=4).collect()
+    assert [len({r["shard"] for r in rows if r["text"][0] == letter}) for letter in "ab"] == [1, 1]
+    assert max(Counter(r["shard"] for r in rows).values()) <= 105
+
+
 TURN = "array<struct<role: string, text: string>>"
 
 

@@ -104,8 +104,8 @@ def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id", text:
     """Every document with its shard (0 to `shards` - 1) and its slot, gapless from 0 in the shard.
 
     Sizes are the text's UTF-8 bytes plus `ROW_OVERHEAD`. Documents with equal texts form a group
-    that stays whole, unless it is larger than half a shard's equal share: then it is cut by key
-    into parts of about a quarter share. Groups enter the tightest shard that fits, the largest
+    that stays whole, unless it is larger than a shard's equal share and fits in none: then it is
+    cut by key into parts of about a quarter share. Groups enter the tightest shard that fits, the largest
     first. Groups below 1/64 of a share are too many to pack one by one, so hashing gathers them in
     bundles of four graded sizes; the number of packed items is bounded by `shards` alone.
 
@@ -121,7 +121,7 @@ def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id", text:
 
     # At most 64 * shards groups reach 1/64 of a share, so this table is small at any scale.
     large = groups.where(F.col("_bytes") * 64 > share).select(
-        "_group", F.when(F.col("_bytes") * 2 > share, F.ceil(F.col("_bytes") * 4 / share)).otherwise(1).alias("_parts")
+        "_group", F.when(F.col("_bytes") > share, F.ceil(F.col("_bytes") * 4 / share)).otherwise(1).alias("_parts")
     )
     part = F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.col("_parts"))
     rows = rows.join(F.broadcast(large), "_group", "left").withColumn(
