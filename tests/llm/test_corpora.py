@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.chat import format_preferences
 from tillflow.llm.components import connected_components
 from tillflow.llm.decontamination import drop_leaked, find_leaks
-from tillflow.llm.licences import scan_licences
+from tillflow.llm.licences import NOTICES, scan_licences
 from tillflow.llm.line_dedup import dedup_lines
 from tillflow.llm.sharding import assign_shards, best_fit
 from tillflow.llm.similar_sets import allocate, similar_documents
@@ -244,6 +245,31 @@ def test_licences_come_from_notices_and_then_from_the_nearest_directory(spark):
     )
 
 
+def test_licences_are_found_in_headers_wrapped_over_several_lines(spark):
+    def header(text, width, mark="# "):
+        return "\n".join(mark + line for line in textwrap.wrap(text, width))
+
+    draw = random.Random(5)
+    code = "\n".join(f"value_{draw.randrange(900)} = call_{draw.randrange(900)}(the, {i})" for i in range(3000))
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
+        "later version."
+    )
+    bsd = NOTICES["BSD-3-Clause"][-1]
+    rows = [
+        ("gpl3.py", f"# Copyright (C) 2020 Some One\n#\n{header(gnu.format(3), 60)}\nimport os\n{code}", "GPL-3.0"),
+        ("gpl2.c", f"/*\n{header(gnu.format(2), 50, ' * ')}\n */\n{code}", "GPL-2.0"),
+        ("bsd/LICENSE", f"Copyright 2020 Some One\n\n{header(bsd, 70, '')}", "BSD-3-Clause"),
+        ("bsd/in/x.py", code, "BSD-3-Clause"),
+        ("two.py", f"{header(NOTICES['BSD-2-Clause'][0], 70)}\n{code}", "BSD-2-Clause"),
+        ("mit.js", f"{header(NOTICES['MIT'][-1], 40, '// ')}\n{code}", "MIT"),
+        ("none.py", code, None),
+    ]
+    found = scan_licences(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in found} == {path: licence for path, _, licence in rows}
+
+
 @pytest.mark.parametrize("operator", [scan_licences, lambda f: format_preferences(f.select(F.lit(1).alias("pair_id"), F.lit(None).cast(TURN).alias("chosen"), F.lit(None).cast(TURN).alias("rejected")))])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], "path string, text string")).count() == 0
