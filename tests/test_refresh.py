@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from compare import norm_rows, spark_rows
 from tillflow.functions.exact import mean_from_parts, mean_parts, with_discount_ratio
 from tillflow.operators.joins import bounded
+from tillflow.operators.silver import load_headers
 from tillflow.plans import ingest, refresh
 from tillflow.plans.storage import current_path, read_current
-from tillflow.sources import api_pages
+from tillflow.sources import api_pages, tables
 from tillflow.sources.sales_api import own_sales
 
 BATCHES = ["product_batches", "customer_batches", "sale_header_batches", "sale_line_batches"]
@@ -39,6 +40,20 @@ def test_a_second_refresh_applies_only_new_batches_and_equals_a_full_one(spark):
     assert judged.count() == new.count()
 
 
+def test_batches_that_land_late_are_applied_in_load_order(spark):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="tillflow-warehouse-")
+    batches = tables.sale_header_batches(spark, source)
+    order = sorted({(r["batch_label"], r["_batch_id"]) for r in batches.select("batch_label", "_batch_id").collect()})
+    late = [batch for _, batch in order[::3]]  # the first batch and others between those loaded before
+    again = batches.where(F.col("_batch_id") == order[-1][1])  # made up: the last batch once more, under the same label
+    twin = again.withColumn("_batch_id", F.lit("zzz")).withColumn("total_amount", F.lit(1).cast("decimal(18,4)"))
+    landed = batches.unionByName(twin)
+    for part in (batches.where(~F.col("_batch_id").isin(late)), batches, landed):
+        found = refresh.load_pending(spark, "sales_customer", part, f"{warehouse}/silver", f"{warehouse}/meta")
+        assert norm_rows(spark_rows(found)) == norm_rows(spark_rows(load_headers(part)[0]))
+
+
 def test_discounts_are_exact_up_to_the_limits_of_their_types(spark):
     rows = [("1000", "1000", -2147483648), ("5", "0.0001", 1), ("1.0001", "2", 1), ("99999999999999.9999", "0.0001", 1), ("7", "3", 3)]
     rows = [(Decimal(a), Decimal(u), q) for a, u, q in rows]

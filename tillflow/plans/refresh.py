@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.operators import cursor, models
-from tillflow.operators.batches import upsert
+from tillflow.operators.batches import LOAD_ORDER, upsert
+from tillflow.operators.joins import bounded
 from tillflow.operators.quality import quality_report, raise_on_failure
 from tillflow.operators.silver import CHECKERS, LOADERS, load_headers
 from tillflow.plans.storage import current_entry, materialize, publish, read_current
@@ -33,21 +34,33 @@ def _now() -> dt.datetime:
 
 
 def load_pending(spark: SparkSession, name: str, batches: DataFrame, silver: str, meta: str) -> DataFrame:
-    """Apply the batches labelled after the last loaded one to the stored table; returns the new version.
+    """Apply the landed batches that the stored table has not seen; returns the new version.
 
-    The label is committed with the table, so a stop between the two is impossible.
+    A batch may land after others with the same or a later label. Its keys are then built again from
+    all their landed deliveries, so the last one in load order still wins. The batches seen, with
+    their checks, are a table whose version is committed with the data, so a stop between the two is
+    impossible. A stored table without one gets all landed batches again.
     """
     spec = schemas.SILVER[name]
     entry = current_entry(spark, silver, name)
-    pending = batches if entry is None else batches.where(F.col("batch_label") > F.lit(entry["note"]))
-    last = pending.agg(F.max("batch_label")).first()[0]
-    if last is None:
+    pending, deliveries, seen, newest = batches, batches, None, None
+    if entry is not None and (entry["note"] or "").startswith(f"{meta}/"):
+        seen = spark.read.parquet(entry["note"])
+        pending = deliveries = batches.join(bounded(seen.select(*LOAD_ORDER)), list(LOAD_ORDER), "left_anti")
+        newest = seen.agg(F.max(F.struct(*LOAD_ORDER))).first()[0]
+    oldest = pending.agg(F.min(F.struct(*LOAD_ORDER))).first()[0]
+    if oldest is None:
         return read_current(spark, silver, name, spec.ddl)
     checks = spark.read.parquet(publish(CHECKERS[name](pending), meta, f"{name}_batch_checks"))
-    changes, _ = LOADERS[name](pending, checks=checks)
+    if seen is not None:
+        checks = seen.unionByName(checks)
+        if oldest < newest:
+            deliveries = batches.join(pending.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
+    seen_path = publish(checks, meta, f"{name}_seen_batches")
+    changes, _ = LOADERS[name](deliveries, checks=spark.read.parquet(seen_path))
     if entry is not None:
         changes = upsert(read_current(spark, silver, name), changes, spec.keys)
-    return spark.read.parquet(publish(changes, silver, name, note=last))
+    return spark.read.parquet(publish(changes, silver, name, note=seen_path))
 
 
 def refresh(spark: SparkSession, root: str, warehouse: str, fail_on_check: bool = False) -> DataFrame:
