@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.decontamination import find_leaks
 from tillflow.llm.line_dedup import dedup_lines
+from tillflow.llm.manifest import folded_root, merkle_proofs, proof_digest, row_digest
 from tillflow.llm.packing import pack_documents
+from tillflow.llm.page_text import extract_pages
+from tillflow.llm.phrases import mine_phrases
 from tillflow.llm.repetition import little_repeated, measure_repetition
 from tillflow.llm.sharding import assign_shards
 from tillflow.llm.similar_sets import similar_documents
@@ -99,3 +102,41 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the smallest doc_id that links of 80 % equal shingles connect it to."""
     return similar_documents(read_table(configure(spark), root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and the like."""
+    return extract_pages(read_table(configure(spark), root, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases of two to five words that keep together most, among those found 100 times."""
+    return mine_phrases(read_table(configure(spark), root, "documents"))
+
+
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def checked_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle manifest of the documents, tried on copies of them of which a third came lower-cased.
+
+    `folded_root` is the root that the received copy and the original proof lead to, `verified` whether
+    it is the dataset's, so exactly the copies that differ are found out.
+    """
+    documents = read_table(configure(spark), root, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    received = row_digest(
+        *[F.when(damaged, lowered).otherwise(F.col(c)) if c == "text" else F.col(c) for c in MANIFEST_COLUMNS]
+    )
+    proofs = merkle_proofs(documents, MANIFEST_COLUMNS, kept={"received": received})
+    folded = proofs.withColumn("folded_root", folded_root(F.col("received"), F.col("proof")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
