@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.operators import cursor, models
 from tillflow.operators.batches import LOAD_ORDER, upsert
-from tillflow.operators.joins import bounded
+from tillflow.operators.joins import bounded, materialized
 from tillflow.operators.quality import quality_report, raise_on_failure
-from tillflow.operators.silver import CHECKERS, LOADERS, load_headers
-from tillflow.plans.storage import current_entry, materialize, publish, read_current
+from tillflow.operators.silver import CHECKERS, LOADERS
+from tillflow.plans.storage import current_entry, materialize, publish, read_current, read_landed
 from tillflow.session import configure, new_run_dir
 from tillflow.sources import tables
 
@@ -33,60 +33,65 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
-def load_pending(spark: SparkSession, name: str, batches: DataFrame, silver: str, meta: str) -> DataFrame:
-    """Apply the landed batches that the stored table has not seen; returns the new version.
+def _changed_batches(batches: DataFrame, seen: DataFrame) -> DataFrame:
+    """Batches that are new or hold another number of rows than when they were judged, with `_was` and `_now`."""
+    now = batches.groupBy(*LOAD_ORDER).agg(F.count(F.lit(1)).alias("_now"))
+    was = seen.select(*LOAD_ORDER, F.col("n_rows").alias("_was"))
+    return materialized(now.join(was, list(LOAD_ORDER), "left").where("_was is null or _was != _now"))
+
 
-    A batch may land after others with the same or a later label. Its keys are then built again from
-    all their landed deliveries, so the last one in load order still wins. The batches seen, with
-    their checks, are a table whose version is committed with the data, so a stop between the two is
-    impossible. A stored table without one gets all landed batches again.
+def load_pending(spark: SparkSession, name: str, batches: DataFrame, silver: str, meta: str) -> DataFrame:
+    """Bring a stored table to what its landed batches give; returns the current version.
+
+    Only batches that are new or have grown are judged. A batch may land after others with the same or
+    a later label, or in several parts: then the keys it holds, or gave the table before, are built again
+    from all their landed deliveries, so the last accepted one in load order still wins and a key whose
+    only batch is now rejected disappears. The batches seen, with their checks, are a table whose version
+    is committed with the data, so a stop between the two is impossible. A stored table without one gets
+    all landed batches again.
     """
     spec = schemas.SILVER[name]
+    keys = list(spec.keys)
     entry = current_entry(spark, silver, name)
-    pending, deliveries, seen, newest = batches, batches, None, None
-    if entry is not None and (entry["note"] or "").startswith(f"{meta}/"):
-        seen = spark.read.parquet(entry["note"])
-        pending = deliveries = batches.join(bounded(seen.select(*LOAD_ORDER)), list(LOAD_ORDER), "left_anti")
-        newest = seen.agg(F.max(F.struct(*LOAD_ORDER))).first()[0]
-    oldest = pending.agg(F.min(F.struct(*LOAD_ORDER))).first()[0]
+    if entry is None or not (entry["note"] or "").startswith(f"{meta}/"):
+        checks = spark.read.parquet(publish(CHECKERS[name](batches), meta, f"{name}_batch_checks"))
+        if checks.isEmpty() and entry is not None:
+            return read_current(spark, silver, name)
+        seen_path = publish(checks, meta, f"{name}_seen_batches")
+        table, _ = LOADERS[name](batches, checks=checks)
+        if entry is not None:
+            table = upsert(read_current(spark, silver, name), table, keys)
+        return spark.read.parquet(publish(table, silver, name, note=seen_path))
+
+    stored, seen = read_current(spark, silver, name), spark.read.parquet(entry["note"])
+    changed = _changed_batches(batches, seen)
+    oldest, grown = changed.agg(F.min(F.struct(*LOAD_ORDER)), F.count("_was")).first()
     if oldest is None:
-        return read_current(spark, silver, name, spec.ddl)
+        return stored
+    changed_ids = bounded(changed.select(*LOAD_ORDER))
+    pending = batches.join(changed_ids, list(LOAD_ORDER), "left_semi")
     checks = spark.read.parquet(publish(CHECKERS[name](pending), meta, f"{name}_batch_checks"))
-    if seen is not None:
-        checks = seen.unionByName(checks)
-        if oldest < newest:
-            deliveries = batches.join(pending.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
-    seen_path = publish(checks, meta, f"{name}_seen_batches")
-    changes, _ = LOADERS[name](deliveries, checks=spark.read.parquet(seen_path))
-    if entry is not None:
-        changes = upsert(read_current(spark, silver, name), changes, spec.keys)
-    return spark.read.parquet(publish(changes, silver, name, note=seen_path))
-
-
-def refresh(spark: SparkSession, root: str, warehouse: str, fail_on_check: bool = False) -> DataFrame:
-    """Bring ``warehouse`` up to date with the landed batches under ``root``; returns the mart."""
-    configure(spark)
-    silver = f"{warehouse}/silver"
-    gold = f"{warehouse}/gold"
-    meta = f"{warehouse}/meta"
+    kept = seen.join(changed_ids, list(LOAD_ORDER), "left_anti").select(*seen.columns)
+    seen_path = publish(kept.unionByName(checks), meta, f"{name}_seen_batches")
+    newest = seen.agg(F.max(F.struct(*LOAD_ORDER))).first()[0]
+    if grown or (newest is not None and oldest < newest):
+        from_changed = stored.join(bounded(changed.select("_batch_id")), "_batch_id", "left_semi")
+        touched = materialized(pending.select(*keys).unionByName(from_changed.select(*keys)).distinct())
+        deliveries = batches.join(touched, keys, "left_semi")
+        table, _ = LOADERS[name](deliveries, checks=spark.read.parquet(seen_path))
+        table = stored.join(touched, keys, "left_anti").unionByName(table).select(*spec.columns)
+    else:
+        changes, _ = LOADERS[name](pending, checks=checks)
+        table = upsert(stored, changes, keys)
+    return spark.read.parquet(publish(table, silver, name, note=seen_path))
 
-    loaded = {}
-    for name, batches in {
-        "products": tables.product_batches(spark, root),
-        "customers": tables.customer_batches(spark, root),
-        "sales_customer": tables.sale_header_batches(spark, root),
-        "sales_product": tables.sale_line_batches(spark, root),
-    }.items():
-        loaded[name] = load_pending(spark, name, batches, silver, meta)
-        if name == "sales_customer":
-            started = current_entry(spark, meta, "ingestion_state") is not None
-            state = read_current(spark, meta, "ingestion_state") if started else tables.ingestion_state(spark, root)
-            publish(cursor.advance_after_headers(state, loaded[name], _now()), meta, "ingestion_state")
 
-    dim_product = materialize(models.dim_product(loaded["products"]), gold, "dim_product")
-    dim_customer = materialize(models.dim_customer(loaded["customers"]), gold, "dim_customer")
+def build_gold(silver: dict[str, DataFrame], gold: str, meta: str, fail_on_check: bool = False) -> DataFrame:
+    """Replace dimensions, fact and daily mart from silver tables, then check their keys; returns the mart."""
+    dim_product = materialize(models.dim_product(silver["products"]), gold, "dim_product")
+    dim_customer = materialize(models.dim_customer(silver["customers"]), gold, "dim_customer")
     fact = materialize(
-        models.sales_item(loaded["sales_product"], loaded["sales_customer"], loaded["products"]), gold, "sales_item"
+        models.sales_item(silver["sales_product"], silver["sales_customer"], silver["products"]), gold, "sales_item"
     )
     mart = materialize(models.mart_daily_kpis(fact), gold, "mart_daily_kpis")
 
@@ -103,6 +108,54 @@ def refresh(spark: SparkSession, root: str, warehouse: str, fail_on_check: bool
     return mart.orderBy(F.asc_nulls_last("day"))
 
 
+def landed_batches(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:
+    """The batches of each silver table: those landed under ``root`` and those taken from API pages.
+
+    Sale batches whose label was withdrawn from the warehouse are left out.
+    """
+    found, withdrawn = {}, read_current(spark, f"{warehouse}/meta", "withdrawn_labels", "batch_label string")
+    for name, spec in zip(schemas.SILVER, schemas.BATCHES.values(), strict=True):
+        pages = read_landed(spark, f"{warehouse}/bronze", "pages", spec.name, spec.ddl)
+        found[name] = tables.read_table(spark, root, spec.name).select(*spec.columns).unionByName(pages)
+        if name.startswith("sales"):
+            found[name] = found[name].join(withdrawn, "batch_label", "left_anti").select(*spec.columns)
+    return found
+
+
+def stored_state(spark: SparkSession, root: str, meta: str) -> DataFrame:
+    """The ingestion state that the warehouse keeps, or at first the landed one."""
+    if current_entry(spark, meta, "ingestion_state") is not None:
+        return read_current(spark, meta, "ingestion_state")
+    return tables.ingestion_state(spark, root)
+
+
+def store_silver(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:
+    """Load all landed batches into the warehouse's silver tables and keep the landed ingestion state."""
+    configure(spark)
+    silver, meta = f"{warehouse}/silver", f"{warehouse}/meta"
+    batches = landed_batches(spark, root, warehouse)
+    loaded = {name: load_pending(spark, name, rows, silver, meta) for name, rows in batches.items()}
+    publish(stored_state(spark, root, meta), meta, "ingestion_state")
+    return loaded
+
+
+def refresh(spark: SparkSession, root: str, warehouse: str, fail_on_check: bool = False) -> DataFrame:
+    """Bring ``warehouse`` up to date with the landed batches under ``root``; returns the mart."""
+    configure(spark)
+    silver = f"{warehouse}/silver"
+    gold = f"{warehouse}/gold"
+    meta = f"{warehouse}/meta"
+
+    loaded = {}
+    for name, batches in landed_batches(spark, root, warehouse).items():
+        loaded[name] = load_pending(spark, name, batches, silver, meta)
+        if name == "sales_customer":
+            state = stored_state(spark, root, meta)
+            publish(cursor.advance_after_headers(state, loaded[name], _now()), meta, "ingestion_state")
+
+    return build_gold(loaded, gold, meta, fail_on_check)
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run one whole refresh into a fresh folder below the shared folder; return the mart."""
     return refresh(spark, root, new_run_dir(spark, "refresh"))
@@ -141,33 +194,21 @@ def load_headers_resumable(
     configure(spark)
     ts = run_ts or _now()
     batches = tables.sale_header_batches(spark, root)
-    spec = schemas.SALE_HEADERS
-    entry = current_entry(spark, work, "sales_customer")
-    done = entry["note"] if entry is not None else None
-    silver = read_current(spark, work, "sales_customer", spec.ddl)
-    if current_entry(spark, work, "ingestion_state") is not None:
-        state = read_current(spark, work, "ingestion_state")
-    else:
-        state = tables.ingestion_state(spark, root)
+    silver = read_current(spark, work, "sales_customer", schemas.SALE_HEADERS.ddl)
+
+    def advance() -> None:
+        publish(cursor.advance_after_headers(stored_state(spark, root, work), silver, ts), work, "ingestion_state")
 
     # Repair the cursor from the committed table first: forward-only, so repeating it is harmless.
-    if entry is not None:
-        state = spark.read.parquet(publish(cursor.advance_after_headers(state, silver, ts), work, "ingestion_state"))
-
-    last_label = batches.agg(F.max("batch_label")).first()[0]
-    for step, upper in enumerate([*_split_labels(batches, steps), last_label], start=1):
-        if upper is None or (done is not None and upper <= done):
-            continue
-        pending = batches.where(F.col("batch_label") <= F.lit(upper))
-        if done is not None:
-            pending = pending.where(F.col("batch_label") > F.lit(done))
-        changes, _ = load_headers(pending)
-        merged = upsert(silver, changes, spec.keys).select(*spec.columns)
-        silver = spark.read.parquet(publish(merged, work, "sales_customer", note=upper))
-        done = upper
+    advance()
+    for step, upper in enumerate([*_split_labels(batches, steps), None], start=1):
+        landed = batches if upper is None else batches.where(F.col("batch_label") <= F.lit(upper))
+        before = current_entry(spark, work, "sales_customer")
+        silver = load_pending(spark, "sales_customer", landed, work, work)
         if stop_after_step == step:
             raise StoppedForTest(f"stopped after the table write of step {step}")
-        state = spark.read.parquet(publish(cursor.advance_after_headers(state, silver, ts), work, "ingestion_state"))
+        if before != current_entry(spark, work, "sales_customer"):
+            advance()
     return silver
 
 

@@ -38,13 +38,33 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    spark = df.sparkSession
+    _log(df.sparkSession, root, name, version, note)
+    return version
+
+
+def _log(spark: SparkSession, root: str, name: str, path: str, note: str | None) -> None:
     entry = spark.createDataFrame(
-        [(name, version, dt.datetime.now(dt.timezone.utc), note)],
+        [(name, path, dt.datetime.now(dt.timezone.utc), note)],
         "table_name string, path string, published_at timestamp, note string",
     )
     entry.coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
-    return version
+
+
+def land(spark: SparkSession, root: str, name: str, parts: dict[str, DataFrame]) -> None:
+    """Add one delivery of several tables to those under ``root``: readers see all of it or nothing."""
+    delivery = f"{root}/{name}/d_{_stamp()}_{uuid.uuid4().hex[:8]}"
+    for table, rows in parts.items():
+        rows.write.parquet(f"{delivery}/{table}")
+    _log(spark, root, name, delivery, None)
+
+
+def read_landed(spark: SparkSession, root: str, name: str, table: str, schema: str) -> DataFrame:
+    """The rows of ``table`` in all deliveries of ``name``."""
+    if not _exists(spark, f"{root}/{LOG}"):
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(f"{root}/{LOG}").where(F.col("table_name") == name).select("path").distinct()
+    paths = [f"{r['path']}/{table}" for r in log.collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def current_entry(spark: SparkSession, root: str, name: str):

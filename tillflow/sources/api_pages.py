@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.exact import MONEY
+from tillflow.functions.times import LABEL_FORMAT, utc_wall_clock
 
 # Declared top-level record fields per entity.
 DECLARED_FIELDS = {
@@ -148,8 +149,9 @@ def decode_sales(responses: DataFrame, keep_received_at: bool = False) -> DataFr
     return recs.select("response_id", "record_pos", *sale_record_columns(F.col("_rec")), *extra)
 
 
-def decode_products(responses: DataFrame) -> DataFrame:
+def decode_products(responses: DataFrame, keep_received_at: bool = False) -> DataFrame:
     recs = records(responses, "products")
+    extra = ["received_at"] if keep_received_at else []
     r = F.col("_rec")
     return recs.select(
         "response_id",
@@ -158,11 +160,13 @@ def decode_products(responses: DataFrame) -> DataFrame:
         text_field(r, "description").alias("description"),
         number_field(r, "unit_amount", MONEY).alias("unit_amount"),
         text_field(r, "supplier").alias("supplier"),
+        *extra,
     )
 
 
-def decode_customers(responses: DataFrame) -> DataFrame:
+def decode_customers(responses: DataFrame, keep_received_at: bool = False) -> DataFrame:
     recs = records(responses, "customers")
+    extra = ["received_at"] if keep_received_at else []
     r = F.col("_rec")
     return recs.select(
         "response_id",
@@ -170,6 +174,27 @@ def decode_customers(responses: DataFrame) -> DataFrame:
         text_field(r, "customer_id").alias("customer_id"),
         text_list_field(r, "emails").alias("emails"),
         text_list_field(r, "phone_numbers").alias("phone_numbers"),
+        *extra,
+    )
+
+
+def with_page_batch(rows: DataFrame) -> DataFrame:
+    """Rows of pages with the stamps of the page's own batch: id, time and a label in order of receipt.
+
+    All three come from the page, so a page that is landed again gives the same batch.
+    """
+    digest = F.md5(F.concat(F.lit("page-"), F.col("response_id").cast("string")))
+    batch_id = F.concat_ws(
+        "-", digest.substr(1, 8), digest.substr(9, 4), digest.substr(13, 4), digest.substr(17, 4), digest.substr(21, 12)
+    )
+    micros = F.lpad((F.unix_micros("received_at") % 1_000_000).cast("string"), 6, "0")
+    number = F.lpad(F.col("response_id").cast("string"), 19, "0")
+    return rows.withColumns(
+        {
+            "_batch_id": batch_id,
+            "_ingestion_ts": F.timestamp_seconds(F.floor(F.unix_micros("received_at") / F.lit(1_000_000))),
+            "batch_label": F.concat_ws("_", F.date_format(utc_wall_clock(F.col("received_at")), LABEL_FORMAT), micros, number),
+        }
     )
 
 
