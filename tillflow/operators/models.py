@@ -155,6 +155,23 @@ def top_products_by_revenue(fact: DataFrame, top: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= top).select("month", F.col("rank").cast("int"), "product_sku", "revenue", "units")
 
 
+def top_customers_by_revenue(lines: DataFrame, headers: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` customers by revenue per calendar month (ties by id), with their number of sales.
+
+    Lines are summed per sale first, so a sale counts once and a hot customer's lines never meet.
+    """
+    sales = lines.groupBy("sale_id").agg(F.sum(F.col("amount").cast(MONEY)).cast(MONEY_SUM).alias("_revenue"))
+    known = headers.where("datetime is not null and customer_id is not null").select(
+        F.col("id").alias("sale_id"), month_start(utc_wall_clock(F.col("datetime"))).alias("month"), "customer_id"
+    )
+    monthly = sales.join(known, "sale_id").groupBy("month", "customer_id").agg(
+        F.sum("_revenue").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("n_sales")
+    )
+    w = Window.partitionBy("month").orderBy(F.desc_nulls_last("revenue"), F.asc("customer_id"))
+    ranked = monthly.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return ranked.select("month", F.col("rank").cast("int"), "customer_id", "revenue", "n_sales")
+
+
 def revenue_by_supplier_month(
     lines: DataFrame, headers: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 ) -> DataFrame:

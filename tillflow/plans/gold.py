@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import audits, models, sketches
+from tillflow.operators.joins import materialized
 from tillflow.operators.quality import quality_report, raise_on_failure
 from tillflow.plans.silver import silver_customers, silver_headers, silver_lines, silver_products
 from tillflow.plans.storage import materialize
@@ -46,6 +47,24 @@ def build_sales_item(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, sales_fact(spark, root), "sales_item")
 
 
+def publish_sales_item_strict(spark: SparkSession, root: str, fail_on_fault: bool = False) -> DataFrame:
+    """Replace the stored fact unless a line's list price is zero, which has no discount ratio.
+
+    Returns the lines at fault (with ``fail_on_fault`` they raise an error). While there is one, the stored
+    fact stays as it was.
+    """
+    configure(spark)
+    fact = materialized(sales_fact(spark, root, extra=("unit_amount",)))
+    at_fault = fact.where("unit_amount = 0 and item_quantity > 0 and item_amount is not null")
+    faults = at_fault.select("sales_item_id", "product_sku", "item_quantity", "item_amount")
+    first = faults.first()
+    if first is None:
+        _publish(spark, fact.drop("unit_amount"), "sales_item")
+    elif fail_on_fault:
+        raise ValueError(f"zero list price of {first['product_sku']!r} on line {first['sales_item_id']}")
+    return faults
+
+
 def build_mart_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Units, revenue and mean discount by day of month of the sale time, ordered by day."""
     configure(spark)

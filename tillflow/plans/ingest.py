@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import parse_iso_utc, whole_seconds
 from tillflow.operators import audits, cursor
 from tillflow.operators.batches import latest_per_key
-from tillflow.operators.joins import bounded
+from tillflow.operators.joins import bounded, materialized
+from tillflow.operators.ordered import uncovered_ranges, with_greatest_before
 from tillflow.operators.validate import publish_split, validate_sales
 from tillflow.plans.silver import silver_headers
 from tillflow.plans.storage import publish, read_json_lines, write_json_lines
@@ -193,6 +194,35 @@ def validate_sale_records(spark: SparkSession, root: str) -> DataFrame:
     return written.select("response_id", "record_pos", "id", "errors", "valid")
 
 
+def cursor_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ranges of sale ids from the cursor on that no usable page delivered, to fetch them again.
+
+    A usable page covers the ids from its start to its greatest record or to the next page's start,
+    whichever is further.
+    """
+    configure(spark)
+    responses = tables.api_responses(spark, root).where("entity = 'sales' and start_id is not null")
+    usable = api_pages.page_health(responses).where("outcome = 'ok'").select("response_id", F.lit(True).alias("_usable"))
+    tops = api_pages.decode_sales(responses).groupBy("response_id").agg(F.max("id").alias("_top"))
+    pages = responses.select("response_id", "start_id").join(usable.join(tops, "response_id", "left"), "response_id", "left")
+    starts = pages.groupBy("start_id").agg(
+        F.max(F.when(F.col("_usable"), F.greatest("start_id", "_top"))).alias("_reach"), F.count(F.lit(1)).alias("n_requests")
+    )
+    # Going down from the last start, the greatest negative start before is the next start up.
+    starts = with_greatest_before(starts.withColumn("_down", -F.col("start_id")), ["_down"], "_down", "_next")
+    starts = materialized(starts.withColumn("last_id", F.greatest("_reach", -F.col("_next") - 1)))
+
+    low = cursor.read_cursor(tables.ingestion_state(spark, root))
+    headers = tables.sale_header_batches(spark, root)
+    ends = [starts.agg(F.max("start_id") - 1).first()[0], headers.agg(F.max("id")).first()[0]]
+    high = max([e for e in ends if e is not None], default=low - 1)
+    requests = starts.select(F.col("start_id").alias("at"), "n_requests", F.lit(0).alias("n_landed"))
+    landed = headers.where(F.col("id") >= low).select("id").distinct()
+    points = requests.unionByName(landed.select(F.col("id").alias("at"), F.lit(0).alias("n_requests"), F.lit(1).alias("n_landed")))
+    covers = starts.where("_reach is not null").select(F.col("start_id").alias("first_id"), "last_id")
+    return uncovered_ranges(covers, points, low, high)
+
+
 # --- staging in the silver shape ----------------------------------------------------------------
 
 
@@ -282,8 +312,7 @@ def ingest_sale_pages(
     publish(api_pages.failed_pages(responses, "sales"), run, "sales_failed_pages")
     decoded = api_pages.decode_sales(responses, keep_received_at=True)
     start = cursor.read_cursor(state)
-    taken = latest_fetch(decoded.where(F.col("id") >= F.lit(start)))
-    taken = taken.persist()
+    taken = materialized(latest_fetch(decoded.where(F.col("id") >= F.lit(start))))
     headers = stamp(taken.select(*HEADER_COLUMNS), batch_id, ingestion_ts)
     lines = stamp(sale_lines_of(taken).drop("response_id", "record_pos"), batch_id, ingestion_ts)
     bronze = f"{run}/bronze"
@@ -291,7 +320,8 @@ def ingest_sale_pages(
     if header_path is None:
         return headers
     land_batch(lines, bronze, "sale_lines", ingestion_ts, batch_id)
-    moved = cursor.set_cursor(state, _next_id(taken), None, ingestion_ts)
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    moved = cursor.set_cursor(state, _next_id(taken), None, run_ts)
     publish(moved, run, "ingestion_state")
     return read_json_lines(spark, header_path, headers.schema)
 

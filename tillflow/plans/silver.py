@@ -157,17 +157,24 @@ def products_as_of_batch(spark: SparkSession, root: str, label: str | None = Non
     return load_products(pb.where(F.col("batch_label") <= F.lit(label)))[0]
 
 
-def catalogue_page_with_total(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
-    """The first ``limit`` products in SKU order with the full product count on every row."""
+def _page_with_total(table: DataFrame, key: str, values: list[str], limit: int) -> DataFrame:
+    """The first ``limit`` rows in key order, each with the row count of the whole table."""
     if not 1 <= limit <= 250:
         raise ValueError("limit must be between 1 and 250")
-    configure(spark)
-    products = silver_products(spark, root)
-    total = products.count()
-    page = products.orderBy("product_sku").limit(limit)
-    return page.select(
-        "product_sku", "description", "unit_amount", "supplier", F.lit(total).cast("long").alias("total_items")
-    )
+    table = materialized(table.select(key, *values))
+    return table.orderBy(key).limit(limit).withColumn("total_items", F.lit(table.count()).cast("long"))
+
+
+def catalogue_page_with_total(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """The first ``limit`` products in SKU order with the full product count on every row."""
+    products = silver_products(configure(spark), root)
+    return _page_with_total(products, "product_sku", ["description", "unit_amount", "supplier"], limit)
+
+
+def customer_page_with_total(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """The first ``limit`` customers in id order with the full customer count on every row."""
+    customers = silver_customers(configure(spark), root)
+    return _page_with_total(customers, "customer_id", ["emails", "phone_numbers"], limit)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
