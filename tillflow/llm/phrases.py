@@ -1,14 +1,14 @@
 """Phrases whose words occur together far more often than by chance, mined per language.
 
-Phrases are counted level by level: a phrase can only be frequent if the shorter ones inside it are.
-Tasks count in a trie with hash containers and hand over its subtrees as sorted runs, which Spark
+A phrase can only be frequent if its words and its pairs of neighbouring words are, so those are found
+first and only phrases made of them are counted. Tasks count in a trie with hash containers and hand over its subtrees as sorted runs, which Spark
 merges by the leading words.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -17,11 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.llm.shingles import mixed
 from tillflow.operators.joins import bounded, materialized
 
 #: A container with more phrases bursts; a task that holds more in all hands over its largest subtrees.
 BURST, HELD = 20_000, 800_000
-#: The filter of frequent phrases has 2**FILTER_BITS bits at any scale. A full one only filters less.
+#: Pairs of words that a task combines at once.
+HELD_PAIRS = 4_000_000
+#: The filters of frequent words and pairs have 2**FILTER_BITS bits at any scale. A full one only filters less.
 FILTER_BITS = 27
 
 _BLANK, _BREAK = 1, 2
@@ -87,64 +90,106 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return words.indices.to_numpy().astype(np.int64), np.cumsum(kind == _BREAK)[starts], words.dictionary.to_pylist()
 
 
-def _phrases(texts: pa.Array, lang: str, sizes: range, frequent: list[np.ndarray]) -> Iterator[tuple[list[str], list[int]]]:
-    """Counts of the phrases of each size; `frequent` filters those of one word, two words and so on."""
+def _codes(lang: str, words: list[str]) -> np.ndarray:
+    """A 32-bit code of each word of a language."""
+    start = crc32(lang.encode() + b"\n")
+    return np.fromiter((crc32(w.encode(), start) for w in words), np.uint64, len(words))
+
+
+def _pairs(texts: pa.Array, lang: str) -> tuple:
+    """(words, their texts and codes, where a word and the next lie in one piece, a hash of each such pair)."""
     words, pieces, names = _words(texts)
-    if 1 in sizes:
-        yield ["", *names], [len(words), *np.bincount(words, minlength=len(names)).tolist()]
-    phrase, phrases, open_ = words, names, np.ones(len(words), bool)
-    for size in range(1, sizes[-1]):
-        if size <= len(frequent):
-            open_ = open_ & _in_filter(frequent[size - 1], lang, phrases)[phrase]
-        # A longer phrase starts where this one does, if the next word starts one too, in the same piece.
-        starts = np.flatnonzero(open_[:-1] & open_[1:] & (pieces[: len(open_) - 1] == pieces[size:]))
-        pairs = phrase[starts] << 32 | words[starts + size]
-        found, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        phrases = [f"{phrases[pair >> 32]} {names[pair & 0xFFFFFFFF]}" for pair in found.tolist()]
-        open_ = np.zeros(len(open_) - 1 if len(open_) else 0, bool)
-        open_[starts] = True
-        phrase = np.zeros(len(open_), np.int64)
-        phrase[starts] = which
-        if size + 1 in sizes:
-            yield phrases, counts.tolist()
-        if not phrases:
-            return
+    codes = _codes(lang, names)
+    starts = np.flatnonzero(pieces[:-1] == pieces[1:])
+    left, right = codes[words[starts]], codes[words[starts + 1]]
+    return words, names, codes, starts, mixed(left << np.uint64(32) | right)
 
 
-def _in_filter(bits: np.ndarray, lang: str, phrases: list[str]) -> np.ndarray:
-    start = crc32(lang.encode() + b"\n")
-    places = np.fromiter((crc32(p.encode(), start) for p in phrases), np.int64, len(phrases)) >> (32 - FILTER_BITS)
+def _held(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a filter holds each place."""
+    places = places.astype(np.int64)
     return (bits[places >> 6] >> (places & 63)) & 1 == 1
 
 
-def _filter_of(counts: DataFrame) -> np.ndarray:
-    """The phrases of `counts` as bits of a table of fixed size."""
-    place = F.shiftright(F.crc32(F.concat("lang", F.lit("\n"), "phrase").cast("binary")), 32 - FILTER_BITS)
-    words = counts.select(place.alias("place")).select(
-        F.shiftright("place", 6).alias("at"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit")
-    )
-    table = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+def _word_counts(texts: pa.Array, lang: str) -> Iterator[tuple[list[str], list[int]]]:
+    """The count of every word, and under an empty phrase that of all."""
+    words, _, names = _words(texts)
+    yield ["", *names], [len(words), *np.bincount(words, minlength=len(names)).tolist()]
+
+
+def _phrase_counts(texts: pa.Array, lang: str, frequent_pairs: np.ndarray, longest: int) -> Iterator[tuple[list[str], list[int]]]:
+    """The counts of phrases of two words and more whose neighbouring words are all frequent pairs."""
+    words, names, _, starts, pairs = _pairs(texts, lang)
+    starts = starts[_held(frequent_pairs, pairs >> np.uint64(64 - FILTER_BITS))]
+    phrases, phrase = names, words
+    for size in range(2, longest + 1):
+        found, which, counts = np.unique(phrase[starts] << 32 | words[starts + size - 1], return_inverse=True, return_counts=True)
+        if not len(found):
+            return
+        phrases = [f"{phrases[key >> 32]} {names[key & 0xFFFFFFFF]}" for key in found.tolist()]
+        yield phrases, counts.tolist()
+        phrase = np.full(len(words), -1)
+        phrase[starts] = which
+        # A longer phrase starts where this one does, if the next word starts one too.
+        starts = starts[:-1][np.diff(starts) == 1]
+
+
+def _filter_of(places: DataFrame) -> np.ndarray:
+    """The column `place` (below 2**FILTER_BITS) as a table of bits."""
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    table = places.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[table["at"].to_numpy()] = table["bits"].to_numpy()
     return bits
 
 
-def _counted(texts: DataFrame, sizes: range, frequent: list, least: int) -> DataFrame:
-    """(lang, phrase, n) of the phrases of `sizes` words that occur at least `least` times."""
+def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
+    """Each language of a batch with its texts."""
+    for lang in pc.unique(batch.column(0)).to_pylist():
+        yield lang, batch.column(1).filter(pc.equal(batch.column(0), lang))
+
+
+def _frequent_pairs(texts: DataFrame, frequent_words, least: int) -> np.ndarray:
+    """A filter of the pairs of frequent words that occur `least` times, counted by their hashes alone."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, met, size = frequent_words.value, [], 0
+
+        def combined() -> pa.RecordBatch:
+            pairs, counts = np.unique(np.concatenate(met), return_counts=True)
+            return pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+
+        for batch in batches:
+            for lang, part in _by_lang(batch):
+                words, _, codes, starts, pairs = _pairs(part, lang)
+                frequent = _held(bits, codes >> np.uint64(32 - FILTER_BITS))[words]
+                met.append(pairs[frequent[starts] & frequent[starts + 1]])
+                size += len(met[-1])
+            if size > HELD_PAIRS:
+                yield combined()
+                met, size = [], 0
+        if met:
+            yield combined()
+
+    counts = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return _filter_of(counts.where(F.col("n") >= least).select(F.shiftrightunsigned("pair", 64 - FILTER_BITS).alias("place")))
+
+
+def _counted(texts: DataFrame, phrases_of: Callable, least: int) -> DataFrame:
+    """(lang, phrase, n) of the phrases that `phrases_of` finds at least `least` times in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries = defaultdict(PhraseTrie)
-        filters = [f.value for f in frequent]
 
         def spilled(left: int) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
                 for phrases, counts in trie.spill(left):
-                    yield pa.record_batch([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+                    langs = pa.array([lang] * len(phrases), pa.string())
+                    yield pa.record_batch([langs, pa.array(phrases, pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
         for batch in batches:
-            langs = batch.column(0)
-            for lang in pc.unique(langs).to_pylist():
-                for phrases, counts in _phrases(batch.column(1).filter(pc.equal(langs, lang)), lang, sizes, filters):
+            for lang, part in _by_lang(batch):
+                for phrases, counts in phrases_of(part, lang):
                     tries[lang].add(phrases, counts)
             if sum(t.size for t in tries.values()) > HELD:
                 yield from spilled(HELD // 2 // len(tries))
@@ -171,16 +216,13 @@ def mine_phrases(
     read whole and other columns are ignored. No words give no rows.
     """
     texts = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    context = documents.sparkSession.sparkContext
-    words = _counted(texts, range(1, 2), [], least)
-    filters = [context.broadcast(_filter_of(words))]
-    levels = [words, _counted(texts, range(2, 3), filters, least)]
-    if longest > 2:
-        filters.append(context.broadcast(_filter_of(levels[1])))
-        levels.append(_counted(texts, range(3, longest + 1), filters, least))
-    frequent = levels[0].where("phrase != ''")
-    for level in levels[1:]:
-        frequent = frequent.unionByName(level)
+    share = documents.sparkSession.sparkContext.broadcast
+    words = _counted(texts, _word_counts, least)
+    code = F.crc32(F.concat("lang", F.lit("\n"), "phrase").cast("binary"))
+    frequent_words = share(_filter_of(words.select(F.shiftright(code, 32 - FILTER_BITS).alias("place"))))
+    pairs = share(_frequent_pairs(texts, frequent_words, least))
+    phrases = _counted(texts, lambda part, name: _phrase_counts(part, name, pairs.value, longest), least)
+    frequent = words.where("phrase != ''").unionByName(phrases)
     frequent = materialized(frequent.withColumn("words", F.size(F.split("phrase", " "))))
     return _ranked(frequent, words.where("phrase = ''").select("lang", F.col("n").alias("total")), best)
 
