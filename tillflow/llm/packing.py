@@ -45,15 +45,18 @@ class WordEncoder:
         # The names of special tokens have a case, and start with these two characters.
         worded = [(text if b"<|" in text else text.lower()).split() for text in texts]
         known = self._known
-        missing = set().union(*worded) - known.keys()
-        parts = {w: (core, w[len(core) :]) for w in missing if b"<|" not in w and (core := w.rstrip(_MARKS)) != w and core[-1:].isalpha()}
+        found = [list(map(known.get, words)) for words in worded]
+        lacking = [i for i, ids in enumerate(found) if None in ids]
+        missing = {word for i in lacking for word, ids in zip(worded[i], found[i], strict=True) if ids is None}
+        parts = {w: (core, w[len(core) :]) for w in missing if b"<|" not in w and (core := w.rstrip(_MARKS)) != w and core.decode().lower()[-1:].isalpha()}
         ids = self._encode(list((missing - parts.keys()).union(*parts.values()) - known.keys()))
         for word, (core, mark) in parts.items():
             ids[word] = (known[core] if core in known else ids[core]) + (known[mark] if mark in known else ids[mark])
+        for i in lacking:
+            found[i] = [ids[word] if held is None else held for word, held in zip(worded[i], found[i], strict=True)]
         if len(known) + len(ids) <= REMEMBERED:
             known.update(ids)
-            return [b"".join(map(known.__getitem__, words)) for words in worded]
-        return [b"".join([known[w] if w in known else ids[w] for w in words]) for words in worded]
+        return list(map(b"".join, found))
 
     def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
         found: dict[bytes, bytes] = {}
