@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, 'T' or one space, time, optional fraction, optional zone ('Z', '+hh:mm', '-hh:mm' or '+hhmm'),
-# anchored with '\z' so a trailing line break does not pass.
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?\z"
+# Date, 'T' or one space, hours and minutes, optional seconds with fraction, optional zone ('Z', '+hh:mm',
+# '+hhmm' or '+hh', or with '-'), anchored with '\z' so a trailing line break does not pass.
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(:\d{2}(?:\.\d{1,9})?)?(Z|[+-]\d{2}(?::?\d{2})?)?\z"
 
 # Batch labels sort in load order: the UTC ingestion time as yyyyMMdd_HHmmss.
 LABEL_FORMAT = "yyyyMMdd_HHmmss"
@@ -23,7 +23,7 @@ def _part(text: Column, idx: int) -> Column:
 
 def iso_zone(text: Column) -> Column:
     """The written zone of ISO text ('Z', '+05:30', ...), or NULL when none is written or it doesn't parse."""
-    z = _part(text, 8)
+    z = _part(text, 7)
     return F.when(text.rlike(ISO_PATTERN) & (z != ""), z)
 
 
@@ -31,7 +31,7 @@ def offset_minutes(text: Column) -> Column:
     """The written UTC offset in minutes (0 for 'Z', negative west of UTC); NULL without a zone."""
     z = iso_zone(text)
     digits = F.regexp_replace(F.substring(z, 2, 10), ":", "")
-    minutes = digits.substr(1, 2).cast("int") * 60 + digits.substr(3, 2).cast("int")
+    minutes = digits.substr(1, 2).cast("int") * 60 + F.rpad(digits, 4, "0").substr(3, 2).cast("int")
     return F.when(z == "Z", F.lit(0)).when(z.isNotNull(), F.when(z.startswith("-"), -minutes).otherwise(minutes))
 
 
@@ -39,11 +39,15 @@ def parse_iso_utc(text: Column) -> Column:
     """ISO-8601 text to a UTC instant; text without a zone is UTC; fractions kept to microseconds.
 
     NULL for NULL text and for text that does not parse (wrong shape or an impossible date). One
-    regular expression checks the shape; Spark's own timestamp parser does the rest, with 'Z'
-    appended when no zone is written so the session time zone never applies.
+    regular expression checks the shape; Spark's own timestamp parser does the rest. It gets the parts
+    that were left out: 'Z' without a zone, so the session time zone never applies, and ':00'.
     """
-    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(ISO_PATTERN), zoned.try_cast("timestamp"))
+    zoned = F.when(_part(text, 7) == "", F.concat(text, F.lit("Z"))).otherwise(text)
+    timed = F.regexp_replace(zoned, r"([T ]\d{2}:\d{2})(?=[Z+-])", "$1:00")
+    short = F.regexp_replace(timed, r"([+-]\d{2})$", "$1:00")
+    usual = F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    is_usual = text.rlike(r":\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$")
+    return F.when(text.rlike(ISO_PATTERN), F.when(is_usual, usual).otherwise(short).try_cast("timestamp"))
 
 
 def utc_wall_clock(ts: Column) -> Column:

@@ -78,12 +78,14 @@ def join_bounded(
     one shuffle join: keys holding at least ``hot_share`` of ``big`` (found with a map-side
     combined count; there are at most 1 / hot_share of them) join a broadcast of just their
     ``small`` rows, and the other rows take the shuffle join. A key with a third of all rows then
-    never lands in one shuffle partition. ``small`` must hold each key at most a bounded number of
+    never lands in one shuffle partition. ``big`` is written once first, so its own joins run once.
+    ``small`` must hold each key at most a bounded number of
     times (a dimension keyed on ``on``).
     """
     side = materialized(small)
     if _fits(side, max_rows):
         return big.join(F.broadcast(side), on, how)
+    big = materialized(big)
     total = big.count()
     heat = big.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
     hot_keys = [r[on] for r in heat.where(F.col("_n") >= F.lit(total * hot_share)).select(on).collect()]

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import parse_iso_utc, whole_seconds
 from tillflow.operators import audits, cursor
 from tillflow.operators.batches import latest_per_key
+from tillflow.operators.differences import differing_rows
 from tillflow.operators.joins import bounded, materialized
 from tillflow.operators.ordered import uncovered_ranges, with_greatest_before
 from tillflow.operators.validate import publish_split, validate_sales
-from tillflow.plans.silver import silver_headers
+from tillflow.plans.silver import silver_customers, silver_headers, silver_products
 from tillflow.plans.storage import publish, read_json_lines, write_json_lines
 from tillflow.session import configure, new_run_dir
 from tillflow.sources import api_pages, tables
@@ -223,6 +224,37 @@ def cursor_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return uncovered_ranges(covers, points, low, high)
 
 
+CATALOGUES = {
+    "products": (api_pages.decode_products, silver_products, "product_sku", ["description", "supplier", "unit_amount"]),
+    "customers": (api_pages.decode_customers, silver_customers, "customer_id", ["emails", "phone_numbers"]),
+}
+
+
+def catalogue_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Products and customers on which silver and the source's current pages disagree, and in what.
+
+    Records of a failed page look as if deleted at the source, so those pages are reported beside the result.
+    """
+    configure(spark)
+    responses, run, found = tables.api_responses(spark, root), new_run_dir(spark, "drift"), []
+    for entity, (decode, silver, key, fields) in CATALOGUES.items():
+        publish(api_pages.failed_pages(responses, entity), run, f"{entity}_failed_pages")
+        sent = decode(responses, keep_received_at=True).where(F.col(key).isNotNull())
+        source = latest_per_key(sent, [key], ("received_at", "response_id", "record_pos"), fields)
+        changed = differing_rows(silver(spark, root), source, [key], fields)
+        missing = F.when(F.col("after").isNull(), "not_in_source").when(F.col("before").isNull(), "not_in_silver")
+        differing = [F.when(~F.col(f"before.{f}").eqNullSafe(F.col(f"after.{f}")), F.lit(f)) for f in fields]
+        found.append(
+            changed.select(
+                F.lit(entity).alias("entity"),
+                F.col(key).alias("record_key"),
+                F.coalesce(missing, F.lit("different")).alias("status"),
+                F.when(missing.isNull(), F.array_compact(F.array(*differing))).alias("changed_fields"),
+            )
+        )
+    return materialized(found[0].unionByName(found[1]))
+
+
 # --- staging in the silver shape ----------------------------------------------------------------
 
 
