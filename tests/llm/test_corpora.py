@@ -273,3 +273,9 @@ def test_licences_are_found_in_headers_wrapped_over_several_lines(spark):
 @pytest.mark.parametrize("operator", [scan_licences, lambda f: format_preferences(f.select(F.lit(1).alias("pair_id"), F.lit(None).cast(TURN).alias("chosen"), F.lit(None).cast(TURN).alias("rejected")))])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_a_text_of_a_hundred_thousand_equal_lines_keeps_one(spark):
+    line = "the same line again"
+    texts = spark.createDataFrame([(1, "\n".join([line] * 100_000 + ["end"])), (2, line)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in dedup_lines(texts).collect()) == [(1, f"{line}\nend"), (2, "")]

@@ -42,12 +42,19 @@ def dedup_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     own = documents.alias("d")
     value = F.col(f"d.`{text}`")
     same = F.col(f"d.`{key}`").eqNullSafe(F.col("r.key")) & (F.xxhash64(value) == F.col("r.content"))
-    left = F.filter(F.split(value, "\n"), lambda _, place: ~F.array_contains(F.col("r.lines"), place))
-    cleaned = F.when(F.col("r.lines").isNull(), value).otherwise(F.array_join(left, "\n"))
+    # A text is split once, as the only element of a list, and its lines are picked by place.
+    cleaned = F.transform(F.array(F.split(value, "\n")), lambda lines: _without(lines, F.col("r.lines")))[0]
+    cleaned = F.when(F.col("r.lines").isNull(), value).otherwise(cleaned)
     columns = [(cleaned if c == text else F.col(f"d.`{c}`")).alias(c) for c in documents.columns]
     return own.join(by_document, same, "left").select(*columns)
 
 
+def _without(lines: Column, places: Column) -> Column:
+    """The text of `lines` but for those at `places`."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+    return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
+
+
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Every line that may be removed: its place `at`, a 128-bit `id` of its text, the text and its length."""
     content = F.xxhash64(F.col(text)).alias("content")
