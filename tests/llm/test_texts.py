@@ -1,5 +1,6 @@
 """Operators on single texts against slow versions of themselves. All texts here are made up for the tests."""
 
+import itertools
 import os
 import random
 import re
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tillflow.llm.deobfuscation import Restorer, trigram_counts
+from tillflow.llm.deobfuscation import Restorer, lattice, trigram_counts
 from tillflow.llm.packing import first_fit_decreasing, pack_documents
 from tillflow.llm.repetition import little_repeated, measure_repetition
 from tillflow.llm.shingles import shingle_sets
@@ -166,10 +167,30 @@ def test_disguised_words_are_restored(spark):
     plain = trigram_counts(documents(spark, ["ab", None]))
     assert plain.sum() == 2 and plain.max() == 1  # " ab" and "ab "
     restorer = Restorer(counts)
-    for written in ["idiot", "1diot", "idi0t", "id.i.ot", "idiooot", "*idiot*", "idiot!"]:
+    for written in ["idiot", "1diot", "idi0t", "id.i.ot", "idiooot", "iddiot", "*idiot*", "idiot!"]:
         assert restorer.word(written) == "idiot", written
     assert restorer.word("2024") == "2024"
+    assert all(restorer.word(word) == word for word in PLAIN.split())
     assert restorer.spaced_words("the m o r o n and a boat") == ["moron"]
+    assert restorer.spaced_words("the m o r 0 n and 1 d ! o t") == ["moron", "idiot"]
+    assert restorer.is_one_word("id", "iot!") and not restorer.is_one_word("in", "the")
+
+
+def test_the_search_finds_the_cheapest_reading():
+    draw = random.Random(4)
+    restorer = Restorer(np.array([draw.randrange(60) ** 2 for _ in range(28**3)]))
+
+    def cost(reading):
+        classes = [0, 0, *(kind for letter, kind, _ in reading if letter), 0]
+        runs = zip(classes, classes[1:], classes[2:], strict=False)
+        return sum(extra for *_, extra in reading) + sum(restorer.costs[a][b][c] for a, b, c in runs)
+
+    for _ in range(300):
+        written = "".join(draw.choice("aabo01$! ") for _ in range(draw.randrange(1, 7)))
+        readings = list(itertools.product(*lattice(written)))
+        least = min(map(cost, readings))
+        cheapest = {"".join(letter for letter, *_ in r) for r in readings if cost(r) < least + 1e-9}
+        assert restorer.decode(written) in cheapest, written
 
 
 def test_disguised_insults_score_as_toxic_in_texts_never_seen(spark):
@@ -183,7 +204,7 @@ def test_disguised_insults_score_as_toxic_in_texts_never_seen(spark):
         labels.append((i, int(toxic)))
     known = documents(spark, texts)
     model = fit_toxicity(known, spark.createDataFrame([*labels, (None, 1), (3, None)], "doc_id long, toxic int"), "doc_id", "text", "toxic")
-    disguises = [lambda w: w.replace("o", "0"), lambda w: " ".join(w), lambda w: w[0] + w[1] * 4 + w[2:]]
+    disguises = [lambda w: w.replace("o", "0"), lambda w: " ".join(w), lambda w: w[0] + w[1] * 4 + w[2:], lambda w: f"{w[:2]} {w[2:]}"]
     new = [PLAIN, "", None, *(insulted(draw, d) for d in disguises)]
     scores = [r[1] for r in documents(spark, new).select("doc_id", toxicity_score("text", model)).orderBy("doc_id").collect()]
     assert all(0 <= s < 0.5 for s in scores[:3]) and all(0.5 <= s <= 1 for s in scores[3:]), scores

@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ LOOKALIKES = {
 }  # fmt: off
 #: Costs in nats of what the channel did to a letter.
 SWAPPED, REPEATED, INSERTED, SPACED, PARTED = 1.0, 0.7, 1.5, 0.3, 2.5
+#: Cost of a doubled letter that stands for one: most doubled letters are meant.
+DOUBLED = 4.0
 #: Cost of a look-alike that stands for nothing: within a word it is rarely there by chance.
 IDLE = 7.0
 #: Classes of the model: 0 is a word's edge, 1 to 26 are a to z (accents dropped), 27 other letters.
@@ -31,9 +35,23 @@ _TABLE_SIZE = 0x250
 SLICE_CHARS = 1 << 20
 
 _EDGE_MARKS = ".,;:?'\"“”‘’«»()[]{}<>*#%&-_~/\\=^`…¿¡"
+_END_MARKS = "!|+" + _EDGE_MARKS
 _DOUBLED_END = re.compile(r"([^\w\s])\1+$")
-_TRIPLE = re.compile(r"(.)\1\1")
-_SPACED_WORD = re.compile(r"(?<!\S)[^\W_](?:\s[^\W_]){2,}(?!\S)")
+_TWICE = re.compile(r"(.)\1")
+_SINGLE = rf"(?:[^\W_]|[{re.escape(''.join(LOOKALIKES))}])"
+_SPACED_WORD = re.compile(rf"(?<!\S){_SINGLE}(?:\s{_SINGLE}){{2,}}(?!\S)")
+#: A word written as two has parts of at most this many letters.
+PART_LETTERS = 4
+
+
+def short_neighbours(words: list[str]) -> set[tuple[str, str]]:
+    """The pairs of neighbouring words that may be the parts of one."""
+    return {pair for pair in pairwise(words) if len(pair[0]) <= PART_LETTERS and len(pair[1]) <= PART_LETTERS}
+
+
+def joined(*parts: str) -> str:
+    """The parts as one, without the punctuation around them."""
+    return "".join(parts).strip(_EDGE_MARKS).rstrip(_END_MARKS)
 
 
 def letter_class(char: str) -> int:
@@ -73,6 +91,31 @@ def trigram_counts(documents: DataFrame, text: str = "text") -> np.ndarray:
     return total
 
 
+@lru_cache(maxsize=1 << 16)
+def meanings(char: str, repeats: bool, alone: bool) -> list[tuple[str, int, float]]:
+    """(letter or nothing, its class, cost) of each thing a written character may stand for.
+
+    `repeats` tells whether it equals the character before it, `alone` whether those two are the whole run.
+    """
+    if char == " ":
+        return [("", 0, SPACED), (" ", 0, PARTED)]
+    if char.isalpha():
+        own = (char, letter_class(char), 0.0)
+        return [own, ("", 0, DOUBLED if alone else REPEATED)] if repeats else [own]
+    swapped = [(letter, letter_class(letter), SWAPPED) for letter in LOOKALIKES.get(char, "")]
+    dropped = REPEATED if repeats else IDLE if swapped else INSERTED
+    return [*swapped, ("", 0, dropped), (" ", 0, dropped + PARTED)]
+
+
+def lattice(written: str) -> list[list[tuple[str, int, float]]]:
+    """The meanings of each character of `written`."""
+    around = f"  {written} "  # a space never counts as repeated
+    return [
+        meanings(char, char == around[i + 1] != " ", not (around[i] == around[i + 1] or around[i + 3 : i + 4] == char))
+        for i, char in enumerate(written)
+    ]
+
+
 class Restorer:
     """Restored forms of written words under the trigram counts of a corpus."""
 
@@ -80,13 +123,16 @@ class Restorer:
         by_pair = counts.reshape(CLASSES, CLASSES, CLASSES).astype(float)
         pairs = by_pair.sum(0)
         last = (pairs + 0.5) / (pairs + 0.5).sum(1, keepdims=True)
-        self._cost = -np.log((by_pair + 5 * last) / (by_pair.sum(2, keepdims=True) + 5))
-        self._cost = self._cost.tolist()
+        self.costs = -np.log((by_pair + 5 * last) / (by_pair.sum(2, keepdims=True) + 5))
+        self.costs = self.costs.tolist()
 
     def word(self, written: str) -> str:
-        """What a lower-case word stands for, perhaps several words; plain words and numbers stay."""
-        core = _DOUBLED_END.sub("", written.strip(_EDGE_MARKS)).strip(_EDGE_MARKS).rstrip("!|+") or written
-        if core.isalpha() and not _TRIPLE.search(core) or not any(map(str.isalpha, core)):
+        """What a lower-case word stands for, perhaps several words; numbers stay.
+
+        Letters without a repeated one among them can only stand for themselves.
+        """
+        core = _DOUBLED_END.sub("", written.strip(_EDGE_MARKS)).strip(_EDGE_MARKS).rstrip(_END_MARKS) or written
+        if core.isalpha() and not _TWICE.search(core) or not any(map(str.isalpha, core)):
             return core
         return self.decode(core)
 
@@ -94,16 +140,18 @@ class Restorer:
         """The words hidden in runs of three or more single characters parted by white space."""
         return [w for run in _SPACED_WORD.finditer(text) for w in self.decode(" ".join(run[0].split())).split()]
 
+    def is_one_word(self, first: str, second: str) -> bool:
+        """Whether two words of letters in a row are likelier one word that was parted."""
+        whole = joined(first, " ", second)
+        return self.decode(whole) == whole.replace(" ", "", 1) if whole.replace(" ", "", 1).isalpha() else False
+
     def decode(self, written: str) -> str:
         """The likeliest letters (and spaces) behind `written`."""
         best = {(0, 0): (0.0, None)}  # last two classes: cost so far and (letter, rest) of the path
-        before = ""
-        for char in written:
-            options = self._options(char, before)
-            before = char
+        for options in lattice(written):
             step: dict = {}
             for (a, b), (cost, path) in best.items():
-                row = self._cost[a][b]
+                row = self.costs[a][b]
                 for letter, kind, extra in options:
                     if letter:
                         state, total, way = (b, kind), cost + extra + row[kind], (letter, path)
@@ -112,21 +160,9 @@ class Restorer:
                     if state not in step or total < step[state][0]:
                         step[state] = (total, way)
             best = step
-        path = min((cost + self._cost[a][b][0], i, path) for i, ((a, b), (cost, path)) in enumerate(best.items()))[2]
+        path = min((cost + self.costs[a][b][0], i, path) for i, ((a, b), (cost, path)) in enumerate(best.items()))[2]
         letters = []
         while path:
             letter, path = path
             letters.append(letter)
         return "".join(reversed(letters))
-
-    @staticmethod
-    def _options(char: str, before: str) -> list[tuple[str, int, float]]:
-        """(letter or nothing, its class, cost) of each thing a written character may stand for."""
-        if char == " ":
-            return [("", 0, SPACED), (" ", 0, PARTED)]
-        if char.isalpha():
-            own = [(char, letter_class(char), 0.0)]
-            return [*own, ("", 0, REPEATED)] if char == before else own
-        swapped = [(letter, letter_class(letter), SWAPPED) for letter in LOOKALIKES.get(char, "")]
-        dropped = REPEATED if char == before else IDLE if swapped else INSERTED
-        return [*swapped, ("", 0, dropped), (" ", 0, dropped + PARTED)]

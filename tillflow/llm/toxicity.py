@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.deobfuscation import Restorer, trigram_counts
+from tillflow.llm.deobfuscation import Restorer, joined, short_neighbours, trigram_counts
 from tillflow.operators.joins import materialized
 
 #: Labelled documents that the model is fitted on: a fixed, hash-ordered sample of at most this many.
@@ -42,29 +43,43 @@ def word_features(words: str) -> set[str]:
     return {form for w in words.split() for form in (f"{w} ", *(w[:n] for n in STEMS if len(w) >= n))}
 
 
+def readings(restorer: Restorer, written: str) -> str:
+    """The words that a written word is read as: one of letters also as it stands, since its doubled letters may be meant."""
+    word = restorer.word(written)
+    return f"{written} {word}" if word != written and written.isalpha() else word
+
+
 class FeatureReader:
     """Which of the given features each text holds, once its words are restored."""
 
     def __init__(self, letters: np.ndarray, features) -> None:
         self._restorer = Restorer(letters)
         self._features = frozenset(features)
-        self._known: dict[str, frozenset] = {}
+        self._known: dict[str | tuple[str, str], frozenset] = {}
 
     def read(self, text: str | None) -> set[str]:
         text = (text or "").lower()
+        words = text.split()
         found: set[str] = set()
-        for written in set(text.split()):
+        for written in chain(set(words), short_neighbours(words)):
             held = self._known.get(written)
             if held is None:
                 if len(self._known) >= REMEMBERED:
                     self._known.clear()
-                held = self._known[written] = self._features & word_features(self._restorer.word(written)) or _NOTHING
+                held = self._known[written] = self._held(written) or _NOTHING
             if held:
                 found |= held
         for word in self._restorer.spaced_words(text):
             found |= self._features & word_features(word)
         return found
 
+    def _held(self, written: str | tuple[str, str]) -> frozenset:
+        """The features of a word, or of the one word that two short ones may be."""
+        if isinstance(written, str):
+            return self._features & word_features(readings(self._restorer, written))
+        held = self._features & word_features(joined(*written))
+        return held if held and self._restorer.is_one_word(*written) else _NOTHING
+
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> ToxicityModel:
     """The model of `label` (0 or 1) in `labels`, joined to `documents` by `key`.
@@ -89,7 +104,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str, text: str, l
             held = []
             for value in part.column(0).to_pylist():
                 low = value.lower()
-                words = {restored.word(w) for w in set(low.split())} | set(restored.spaced_words(low))
+                written = low.split()
+                words = {readings(restored, w) for w in set(written)} | set(restored.spaced_words(low))
+                words.update(joined(*pair) for pair in short_neighbours(written) if restored.is_one_word(*pair))
                 held.append(list(set().union(*map(word_features, words))))
             yield pa.record_batch([pa.array(held, pa.list_(pa.string()))], ["features"])
 
