@@ -183,6 +183,10 @@ def test_shards_are_level_and_hold_equal_texts_together(spark):
     small = [r for r in rows if r["text"] and r["text"][0] == "y"]
     assert all(len({r["shard"] for r in small if r["text"] == t}) == 1 for t in {r["text"] for r in small})
     assert assign_shards(frame.limit(0), shards=4).count() == 0
+    placed = {r["doc_id"]: (r["shard"], r["slot"]) for r in rows}
+    lengths = assign_shards(frame, shards=4, kept={"n": F.length("text")})
+    assert lengths.columns == ["doc_id", "n", "size", "shard", "slot"]
+    assert {r["doc_id"]: (r["shard"], r["slot"]) for r in lengths.collect()} == placed
 
 
 def test_equal_texts_that_fit_in_a_shard_are_never_parted(spark):

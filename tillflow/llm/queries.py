@@ -24,11 +24,12 @@ from tillflow.sources.tables import read_table
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard and slot of every document in 40 shards of near-equal bytes, with equal texts together."""
-    placed = assign_shards(read_table(configure(spark), root, "documents"), shards=40)
+    checksum = F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.encode(F.lit(""), "UTF-8")))
+    placed = assign_shards(read_table(configure(spark), root, "documents"), shards=40, kept={"text_crc32": checksum})
     return placed.select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.encode(F.lit(""), "UTF-8"))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import materialized
@@ -100,7 +100,9 @@ def pack_shards(sizes: list[int], shards: int) -> list[int]:
     return best_fit(sizes, high)
 
 
-def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def assign_shards(
+    documents: DataFrame, shards: int, key: str = "doc_id", text: str = "text", kept: dict[str, Column] | None = None
+) -> DataFrame:
     """Every document with its shard (0 to `shards` - 1) and its slot, gapless from 0 in the shard.
 
     Sizes are the text's UTF-8 bytes plus `ROW_OVERHEAD`. Documents with equal texts form a group
@@ -109,12 +111,14 @@ def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id", text:
     first. Groups below 1/64 of a share are too many to pack one by one, so hashing gathers them in
     bundles of four graded sizes; the number of packed items is bounded by `shards` alone.
 
-    Returns `key`, `text`, size, shard and slot; other columns are not carried. A null text counts
+    Returns `key`, `text`, size, shard and slot; other columns are not carried. `kept` names columns to
+    compute and carry in place of the text, which then stays out of the shuffle. A null text counts
     as empty and keeps its null, null and repeated keys are ordinary rows, and no rows give no rows.
     """
     group = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     size = F.octet_length(F.coalesce(F.col(text), F.lit(""))).cast("long") + ROW_OVERHEAD
-    rows = documents.select(F.col(key), F.col(text), size.alias("size"), group.alias("_group"))
+    carried = {text: F.col(text)} if kept is None else kept
+    rows = documents.select(F.col(key), *[c.alias(name) for name, c in carried.items()], size.alias("size"), group.alias("_group"))
     groups = materialized(rows.groupBy("_group").agg(F.sum("size").alias("_bytes")))
     total = groups.agg(F.sum("_bytes")).first()[0] or 0
     share = max(1, total // shards)
@@ -137,7 +141,7 @@ def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id", text:
         [((u["_unit"]["a"], u["_unit"]["b"]), s) for u, s in zip(units, placed, strict=True)],
         "_unit struct<a: bigint, b: bigint>, shard int",
     )
-    return _with_slots(rows.join(F.broadcast(shard_of), "_unit"), key).select(key, text, "size", "shard", "slot")
+    return _with_slots(rows.join(F.broadcast(shard_of), "_unit"), key).select(key, *carried, "size", "shard", "slot")
 
 
 def _bundle(group, shards: int):
