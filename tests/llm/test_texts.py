@@ -173,7 +173,7 @@ def test_disguised_words_are_restored(spark):
     assert all(restorer.word(word) == word for word in PLAIN.split())
     assert restorer.spaced_words("the m o r o n and a boat") == ["moron"]
     assert restorer.spaced_words("the m o r 0 n and 1 d ! o t") == ["moron", "idiot"]
-    assert restorer.is_one_word("id", "iot!") and not restorer.is_one_word("in", "the")
+    assert restorer.one_word("id", "iot!") == "idiot" and not restorer.one_word("in", "the")
 
 
 def test_the_search_finds_the_cheapest_reading():
@@ -191,6 +191,10 @@ def test_the_search_finds_the_cheapest_reading():
         least = min(map(cost, readings))
         cheapest = {"".join(letter for letter, *_ in r) for r in readings if cost(r) < least + 1e-9}
         assert restorer.decode(written) in cheapest, written
+        letters = "".join(draw.choice("abcé") for _ in range(draw.randrange(1, 9)))
+        assert restorer.word(letters) == restorer.decode(letters)
+        first, second = "abcabc"[: draw.randrange(1, 5)], "dedede"[: draw.randrange(1, 5)]
+        assert (restorer.one_word(first, second) or f"{first} {second}") == restorer.decode(f"{first} {second}")
 
 
 def test_disguised_insults_score_as_toxic_in_texts_never_seen(spark):

@@ -37,7 +37,7 @@ SLICE_CHARS = 1 << 20
 _EDGE_MARKS = ".,;:?'\"“”‘’«»()[]{}<>*#%&-_~/\\=^`…¿¡"
 _END_MARKS = "!|+" + _EDGE_MARKS
 _DOUBLED_END = re.compile(r"([^\w\s])\1+$")
-_TWICE = re.compile(r"(.)\1")
+_REPEATED = re.compile(r"(.)\1+")
 _SINGLE = rf"(?:[^\W_]|[{re.escape(''.join(LOOKALIKES))}])"
 _SPACED_WORD = re.compile(rf"(?<!\S){_SINGLE}(?:\s{_SINGLE}){{2,}}(?!\S)")
 #: A word written as two has parts of at most this many letters.
@@ -49,11 +49,7 @@ def short_neighbours(words: list[str]) -> set[tuple[str, str]]:
     return {pair for pair in pairwise(words) if len(pair[0]) <= PART_LETTERS and len(pair[1]) <= PART_LETTERS}
 
 
-def joined(*parts: str) -> str:
-    """The parts as one, without the punctuation around them."""
-    return "".join(parts).strip(_EDGE_MARKS).rstrip(_END_MARKS)
-
-
+@lru_cache(maxsize=1 << 16)
 def letter_class(char: str) -> int:
     base = unicodedata.normalize("NFD", char.lower())[:1]
     if "a" <= base <= "z":
@@ -129,10 +125,11 @@ class Restorer:
     def word(self, written: str) -> str:
         """What a lower-case word stands for, perhaps several words; numbers stay.
 
-        Letters without a repeated one among them can only stand for themselves.
+        Only words that may stand for something else are searched. Among letters these are the
+        words with a repeated one that the model would rather see once.
         """
         core = _DOUBLED_END.sub("", written.strip(_EDGE_MARKS)).strip(_EDGE_MARKS).rstrip(_END_MARKS) or written
-        if core.isalpha() and not _TWICE.search(core) or not any(map(str.isalpha, core)):
+        if core.isalpha() and not self._is_stretched(core) or not any(map(str.isalpha, core)):
             return core
         return self.decode(core)
 
@@ -140,10 +137,34 @@ class Restorer:
         """The words hidden in runs of three or more single characters parted by white space."""
         return [w for run in _SPACED_WORD.finditer(text) for w in self.decode(" ".join(run[0].split())).split()]
 
-    def is_one_word(self, first: str, second: str) -> bool:
-        """Whether two words of letters in a row are likelier one word that was parted."""
-        whole = joined(first, " ", second)
-        return self.decode(whole) == whole.replace(" ", "", 1) if whole.replace(" ", "", 1).isalpha() else False
+    def _is_stretched(self, letters: str) -> bool:
+        """Whether the cheapest reading of a word of letters leaves some out.
+
+        A doubled letter touches three trigrams, none of which hangs on what other letters stand for.
+        """
+        for run in _REPEATED.finditer(letters):
+            start, end = run.span()
+            if end - start > 2:
+                return True
+            before = letter_class(letters[start - 1]) if start else 0
+            own = letter_class(run[1])
+            after = letter_class(letters[end]) if end < len(letters) else 0
+            if self.costs[before][own][own] + self.costs[own][own][after] > self.costs[before][own][after] + DOUBLED:
+                return True
+        return False
+
+    def one_word(self, first: str, second: str) -> str:
+        """The word that two short ones in a row were parted from, or nothing if they are likelier two.
+
+        Both readings differ only in the trigrams around the gap.
+        """
+        second = second.rstrip(_END_MARKS)
+        if not (first.isalpha() and second.isalpha()):
+            return ""
+        a, b = [0, *map(letter_class, first[-2:])][-2:]
+        c, d = [*map(letter_class, second[:2]), 0][:2]
+        whole = self.costs[a][b][c] + self.costs[b][c][d] + SPACED
+        return first + second if whole < self.costs[a][b][0] + self.costs[b][0][c] + self.costs[0][c][d] + PARTED else ""
 
     def decode(self, written: str) -> str:
         """The likeliest letters (and spaces) behind `written`."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.deobfuscation import Restorer, joined, short_neighbours, trigram_counts
+from tillflow.llm.deobfuscation import Restorer, short_neighbours, trigram_counts
 from tillflow.operators.joins import materialized
 
 #: Labelled documents that the model is fitted on: a fixed, hash-ordered sample of at most this many.
@@ -55,31 +55,26 @@ class FeatureReader:
     def __init__(self, letters: np.ndarray, features) -> None:
         self._restorer = Restorer(letters)
         self._features = frozenset(features)
-        self._known: dict[str | tuple[str, str], frozenset] = {}
+        self._starts = frozenset(f[: STEMS[0]] for f in self._features)
+        self._known: dict[str, frozenset] = {}
 
     def read(self, text: str | None) -> set[str]:
         text = (text or "").lower()
         words = text.split()
         found: set[str] = set()
-        for written in chain(set(words), short_neighbours(words)):
+        for written in set(words):
             held = self._known.get(written)
             if held is None:
                 if len(self._known) >= REMEMBERED:
                     self._known.clear()
-                held = self._known[written] = self._held(written) or _NOTHING
+                held = self._known[written] = self._features & word_features(readings(self._restorer, written)) or _NOTHING
             if held:
                 found |= held
-        for word in self._restorer.spaced_words(text):
+        parted = [self._restorer.one_word(a, b) for a, b in short_neighbours(words) if (a + b)[: STEMS[0]] in self._starts]
+        for word in chain(parted, self._restorer.spaced_words(text)):
             found |= self._features & word_features(word)
         return found
 
-    def _held(self, written: str | tuple[str, str]) -> frozenset:
-        """The features of a word, or of the one word that two short ones may be."""
-        if isinstance(written, str):
-            return self._features & word_features(readings(self._restorer, written))
-        held = self._features & word_features(joined(*written))
-        return held if held and self._restorer.is_one_word(*written) else _NOTHING
-
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> ToxicityModel:
     """The model of `label` (0 or 1) in `labels`, joined to `documents` by `key`.
@@ -106,7 +101,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str, text: str, l
                 low = value.lower()
                 written = low.split()
                 words = {readings(restored, w) for w in set(written)} | set(restored.spaced_words(low))
-                words.update(joined(*pair) for pair in short_neighbours(written) if restored.is_one_word(*pair))
+                words.update(restored.one_word(*pair) for pair in short_neighbours(written))
                 held.append(list(set().union(*map(word_features, words))))
             yield pa.record_batch([pa.array(held, pa.list_(pa.string()))], ["features"])
 
