@@ -330,3 +330,39 @@ def test_hot_key_split_join_equals_plain_join(spark):
 
     assert rows(join_bounded(big, small, "k", "left", max_rows=0)) == rows(big.join(small, "k", "left"))
     assert rows(join_bounded(big, small, "k", "inner", max_rows=0)) == rows(big.join(small, "k", "inner"))
+
+
+def test_lines_and_headers_are_shuffled_once_for_load_and_join(spark):
+    from tillflow.operators import audits
+    from tillflow.operators.silver import load_headers, load_lines
+
+    stamps = "_ingestion_ts timestamp, _batch_id string, batch_label string"
+    lines = spark.createDataFrame([], f"sale_id long, line_no int, product_sku string, quantity int, amount decimal(18,4), {stamps}")
+    headers = spark.createDataFrame([], f"id long, datetime string, total_amount decimal(18,4), customer_id string, {stamps}")
+    orphans = audits.orphan_lines(load_lines(lines)[0], load_headers(headers)[0])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        plan = orphans._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_duplicate_rows_compare_nulls_and_every_column(spark):
+    from tillflow.operators.audits import duplicate_rows
+
+    df = spark.createDataFrame([(1, None), (1, None), (1, "a"), (2, "a"), (2, "a"), (2, "a"), (None, None)], "k long, v string")
+    assert sorted(map(tuple, duplicate_rows(df).collect())) == [(1, None, 2), (2, "a", 3)]
+
+
+def test_kpis_of_parts_add_up_to_those_of_the_whole(spark):
+    from tillflow.operators import models
+
+    fact = spark.sql(
+        "select id % 3 as day, id % 4 as part, cast(id as decimal(18,4)) as item_quantity, "
+        "cast(if(id % 3 = 0, null, id / 7) as decimal(18,4)) as item_amount, "
+        "cast(if(id % 5 = 0, null, id / 999) as decimal(18,4)) as discount_perc from range(200)"
+    )
+    added = models.added_kpis(models.kpi_sums(fact, "part", "day"), "day")
+    assert sorted(map(tuple, added.collect())) == sorted(map(tuple, models.kpis(fact, "day").collect()))

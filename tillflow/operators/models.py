@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.exact import MONEY, MONEY_SUM, mean_from_parts, mean_parts, with_discount_ratio
 from tillflow.functions.rules import composite_key
 from tillflow.functions.times import month_start, utc_wall_clock, wall_clock_day, wall_clock_hour
-from tillflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_bounded
+from tillflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, bounded
 
 FACT_COLUMNS = [
     "sales_item_id",
@@ -60,7 +60,7 @@ def sales_lines_enriched(
     )
     joined = lines.select("sale_id", "line_no", "product_sku", "quantity", "amount").join(h, "sale_id", "inner")
     p = products.select("product_sku", *product_columns)
-    return join_bounded(joined, p, "product_sku", "left", max_broadcast_rows)
+    return joined.join(bounded(p, max_broadcast_rows), "product_sku", "left")
 
 
 def fact_columns(enriched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -90,7 +90,7 @@ def sales_item(
     return fact_columns(enriched, extra)
 
 
-def timed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def timed_lines(lines: DataFrame, headers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The fact's time, amount, quantity and SKU, for reports that need no product attribute."""
     h = headers.select(F.col("id").alias("sale_id"), utc_wall_clock(F.col("datetime")).alias("sales_datetime"))
     return lines.join(h, "sale_id").select(
@@ -98,20 +98,39 @@ def timed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.col("amount").cast(MONEY).alias("item_amount"),
         F.col("quantity").cast(MONEY).alias("item_quantity"),
         "product_sku",
+        *extra,
     )
 
 
-def kpis(fact: DataFrame, *group: Column) -> DataFrame:
-    """Units, revenue and exact mean discount of fact rows per group."""
-    agg = fact.groupBy(*group).agg(
+KPI_SUMS = ["total_units", "total_revenue", "_disc_sum", "_disc_n"]
+
+
+def kpi_sums(fact: DataFrame, *group: Column | str) -> DataFrame:
+    """The sums behind :func:`kpis` per group; those of several parts of the fact can be added."""
+    return fact.groupBy(*group).agg(
         F.sum("item_quantity").cast(MONEY_SUM).alias("total_units"),
         F.sum("item_amount").cast(MONEY_SUM).alias("total_revenue"),
         *mean_parts(F.col("discount_perc"), "_disc"),
     )
-    names = [g for g in agg.columns if g not in ("total_units", "total_revenue", "_disc_sum", "_disc_n")]
+
+
+def kpis(fact: DataFrame, *group: Column | str) -> DataFrame:
+    """Units, revenue and exact mean discount of fact rows per group."""
+    return kpis_from_sums(kpi_sums(fact, *group))
+
+
+def kpis_from_sums(agg: DataFrame) -> DataFrame:
+    """The KPIs of groups whose sums are known."""
+    names = [g for g in agg.columns if g not in KPI_SUMS]
     return agg.select(*names, "total_units", "total_revenue", mean_from_parts("_disc").alias("avg_discount"))
 
 
+def added_kpis(parts: DataFrame, *group: str) -> DataFrame:
+    """The KPIs per group from the :func:`kpi_sums` of parts of the fact."""
+    sums = [F.sum("total_units").cast(MONEY_SUM).alias("total_units"), F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue")]
+    return kpis_from_sums(parts.groupBy(*group).agg(*sums, F.sum("_disc_sum").alias("_disc_sum"), F.sum("_disc_n").alias("_disc_n")))
+
+
 def mart_daily_kpis(fact: DataFrame) -> DataFrame:
     """KPIs by day of month (5 January and 5 February share a row), ordered by day, NULL last."""
     return kpis(fact, F.dayofmonth("sales_datetime").alias("day")).orderBy(F.asc_nulls_last("day"))
@@ -127,15 +146,24 @@ def mart_sales_by_customer(fact_with_customer: DataFrame) -> DataFrame:
     return kpis(fact_with_customer, "customer_id", F.to_date("sales_datetime").alias("day"))
 
 
-def hourly_revenue(fact: DataFrame) -> DataFrame:
-    """Line count, units and revenue per UTC clock hour of the sale time."""
-    return fact.groupBy(wall_clock_hour(F.col("sales_datetime")).alias("hour")).agg(
+def hourly_revenue(fact: DataFrame, *group: Column) -> DataFrame:
+    """Line count, units and revenue per ``group`` and UTC clock hour of the sale time."""
+    return fact.groupBy(*group, wall_clock_hour(F.col("sales_datetime")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("item_quantity").cast(MONEY_SUM).alias("units"),
         F.sum("item_amount").cast(MONEY_SUM).alias("revenue"),
     )
 
 
+def added_hours(parts: DataFrame) -> DataFrame:
+    """The :func:`hourly_revenue` of the whole fact from that of its parts."""
+    return parts.groupBy("hour").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("units").cast(MONEY_SUM).alias("units"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+    )
+
+
 def top_products_by_revenue(fact: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` SKUs by revenue per calendar month (ties by SKU), with rank from 1.
 
