@@ -6,11 +6,12 @@ payload columns through the shuffle; per-key summaries aggregate map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.exact import MONEY_SUM
 from tillflow.operators.batches import LOAD_ORDER
+from tillflow.operators.joins import bounded
 
 
 def orphan_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -96,10 +97,17 @@ def stale_lines_after_resend(accepted_lines: DataFrame, silver_lines: DataFrame)
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """Distinct rows occurring two or more times (all columns equal, NULL equal to NULL), with copies."""
+    """Distinct rows occurring two or more times (all columns equal, NULL equal to NULL), with copies.
+
+    Most rows occur once. Their hashes show which may not, and only those are compared in full.
+    """
     cols = rows.columns
+    hashed = rows.withColumn("_hash", F.xxhash64(*cols))
+    same_hash = Window.partitionBy("_hash").orderBy("_hash")
+    seen = hashed.select("_hash").repartition("_hash").withColumn("_n", F.row_number().over(same_hash))
+    repeated = hashed.join(bounded(seen.where("_n = 2").select("_hash")), "_hash", "left_semi")
     return (
-        rows.groupBy(*cols)
+        repeated.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select(*cols, F.col("copies").cast("long"))
