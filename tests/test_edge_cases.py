@@ -317,6 +317,17 @@ def test_load_batches_generic_composite_keys(spark):
     assert got == {(1, 1): "c", (1, 2): "b"}
 
 
+def test_loaded_rows_are_sorted_by_a_number_instead_of_batch_texts(spark, capsys):
+    rows = [(1, "a", "b1", "1"), (1, "b", "b2", "2"), (2, "c", "b0", "2"), (1, "d", "b0", "2"), (3, "e", "b3", "3"), (3, "f", "b3", "3")]
+    df = spark.createDataFrame(rows, "k long, v string, _batch_id string, batch_label string")
+    table = load_batches(df, batch_checks(df, "t", ["k"]), ["k"], ["k", "v"])
+    assert {r["k"]: r["v"] for r in table.collect()} == {1: "b", 2: "c"}
+    capsys.readouterr()
+    table.explain()
+    windows = [line for line in capsys.readouterr().out.splitlines() if "Window" in line or "Sort " in line]
+    assert windows and not any("_batch_id" in line or "batch_label" in line for line in windows)
+
+
 def test_hot_key_split_join_equals_plain_join(spark):
     from tillflow.operators.joins import join_bounded
 

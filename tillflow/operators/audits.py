@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.exact import MONEY_SUM
-from tillflow.operators.batches import LOAD_ORDER
+from tillflow.operators.batches import latest_per_key
 from tillflow.operators.joins import bounded
 
 
@@ -86,14 +86,19 @@ def amended_sales(header_batches: DataFrame) -> DataFrame:
     )
 
 
-def stale_lines_after_resend(accepted_lines: DataFrame, silver_lines: DataFrame) -> DataFrame:
-    """Silver lines absent from their sale's latest accepted delivery (a resend with fewer lines)."""
-    latest = accepted_lines.groupBy("sale_id").agg(F.max(F.struct(*LOAD_ORDER)).alias("_last"))
-    latest = latest.select("sale_id", F.col("_last._batch_id").alias("latest_batch_id"))
-    in_latest = accepted_lines.join(latest, "sale_id").where(F.col("_batch_id") == F.col("latest_batch_id"))
-    keys_in_latest = in_latest.select("sale_id", "line_no")
-    stale = silver_lines.join(keys_in_latest, ["sale_id", "line_no"], "left_anti")
-    return stale.join(latest, "sale_id").select("sale_id", "line_no", "_batch_id", "latest_batch_id")
+def stale_lines_after_resend(accepted_lines: DataFrame, turns: DataFrame) -> DataFrame:
+    """Silver lines absent from their sale's latest accepted delivery (a resend with fewer lines).
+
+    Such a line was last delivered in an earlier batch than its sale. ``accepted_lines`` carry the
+    ``_turn`` of their batch in ``turns``.
+    """
+    dealt = accepted_lines.select("sale_id", "line_no", "_turn").repartition("sale_id")
+    silver_lines = latest_per_key(dealt, ["sale_id", "line_no"], ["_turn"])
+    last = F.max("_turn").over(Window.partitionBy("sale_id"))
+    stale = silver_lines.withColumn("_last", last).where("_turn < _last")
+    latest = turns.select(F.col("_turn").alias("_last"), F.col("_batch_id").alias("latest_batch_id"))
+    found = stale.join(turns, "_turn").join(latest, "_last")
+    return found.select("sale_id", "line_no", "_batch_id", "latest_batch_id")
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def repair_rejected_batches(spark: SparkSession, root: str) -> DataFrame:
         cleaned = materialized(clean_batches(batches, checks, list(spec.keys), bad_time))
         publish(cleaned.where("_reason is not null"), run, f"{name}_quarantine")
         usable = accepted_rows(batches, checks).unionByName(cleaned.where("_reason is null").select(*spec.columns))
-        table, _ = LOADERS[name](usable, checks=checks.where("accepted"))
+        table, _ = LOADERS[name](usable, checks=checks.withColumn("accepted", F.lit(True)))
         silver = spark.read.parquet(publish(table, run, name))
 
         fates = cleaned.groupBy("_batch_id").agg(
