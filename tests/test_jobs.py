@@ -17,6 +17,16 @@ from tillflow.plans.storage import read_current
 from tillflow.sources import api_pages, tables
 
 
+def test_materialized_table_is_computed_once_and_replaced_twice(spark, sf0001, tmp_path, monkeypatch):
+    # a made-up mart with values that differ whenever it is computed again
+    monkeypatch.setattr(exports, "daily_kpis", lambda spark, root: spark.range(3).selectExpr("int(id) as day", "uuid() as value"))
+    monkeypatch.setattr(exports, "new_run_dir", lambda spark, name: str(tmp_path))
+    current = spark_rows(exports.materialize_table(spark, sf0001))
+    versions = sorted((tmp_path / "mart_daily_kpis").glob("v_*"))
+    assert len(versions) == 2
+    assert all(norm_rows(spark_rows(spark.read.parquet(str(v)))) == norm_rows(current) for v in versions)
+
+
 def test_resume_after_stop_equals_uninterrupted_load(spark, sf0001):
     work = tempfile.mkdtemp(prefix="tillflow-resume-")
     run_ts = dt.datetime(2026, 1, 3, tzinfo=dt.timezone.utc)
