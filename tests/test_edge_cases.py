@@ -377,3 +377,18 @@ def test_kpis_of_parts_add_up_to_those_of_the_whole(spark):
     )
     added = models.added_kpis(models.kpi_sums(fact, "part", "day"), "day")
     assert sorted(map(tuple, added.collect())) == sorted(map(tuple, models.kpis(fact, "day").collect()))
+
+
+def test_discount_quantiles_do_not_compute_the_ratio_in_a_filter(spark):
+    """Lines without a ratio or time are left out, and a day of such lines gives no row."""
+    from tillflow.operators import models, sketches
+
+    lines = [(n, 1, "a" if n < 12 else "b", 1, Decimal(n)) for n in range(1, 14)]
+    lines = spark.createDataFrame(lines, "sale_id long, line_no int, product_sku string, quantity int, amount decimal(18,4)")
+    time = F.when(F.col("sale_id") < 11, "2024-05-01").when(F.col("sale_id") > 11, "2024-05-02").cast("timestamp")
+    headers = lines.select(F.col("sale_id").alias("id"), time.alias("datetime"), F.lit("c").alias("customer_id"))
+    products = spark.createDataFrame([("a", "A", Decimal(10))], "product_sku string, description string, unit_amount decimal(18,4)")
+    found = sketches.approx_discount_quantiles(models.sales_item(lines, headers, products))
+    assert [tuple(r) for r in found.collect()] == [(1, 10, 0.4, 0.8)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and " % " in line]
