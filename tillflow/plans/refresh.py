@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.operators import cursor, models
-from tillflow.operators.batches import LOAD_ORDER, upsert
+from tillflow.operators.batches import LOAD_ORDER, from_batches, upsert
 from tillflow.operators.joins import bounded, materialized
 from tillflow.operators.quality import quality_report, raise_on_failure
 from tillflow.operators.silver import CHECKERS, LOADERS
@@ -40,6 +40,14 @@ def _changed_batches(batches: DataFrame, seen: DataFrame) -> DataFrame:
     return materialized(now.join(was, list(LOAD_ORDER), "left").where("_was is null or _was != _now"))
 
 
+def _built_again(name: str, stored: DataFrame, batches: DataFrame, touched: DataFrame, checks: DataFrame) -> DataFrame:
+    """``stored`` with the keys ``touched`` built again from all their deliveries in ``batches``."""
+    spec = schemas.SILVER[name]
+    keys, touched = list(spec.keys), bounded(touched.distinct())
+    table, _ = LOADERS[name](batches.join(touched, keys, "left_semi"), checks=checks)
+    return stored.join(touched, keys, "left_anti").unionByName(table).select(*spec.columns)
+
+
 def load_pending(spark: SparkSession, name: str, batches: DataFrame, silver: str, meta: str) -> DataFrame:
     """Bring a stored table to what its landed batches give; returns the current version.
 
@@ -76,16 +84,36 @@ def load_pending(spark: SparkSession, name: str, batches: DataFrame, silver: str
     newest = seen.agg(F.max(F.struct(*LOAD_ORDER))).first()[0]
     if grown or (newest is not None and oldest < newest):
         from_changed = stored.join(bounded(changed.select("_batch_id")), "_batch_id", "left_semi")
-        touched = materialized(pending.select(*keys).unionByName(from_changed.select(*keys)).distinct())
-        deliveries = batches.join(touched, keys, "left_semi")
-        table, _ = LOADERS[name](deliveries, checks=spark.read.parquet(seen_path))
-        table = stored.join(touched, keys, "left_anti").unionByName(table).select(*spec.columns)
+        touched = pending.select(*keys).unionByName(from_changed.select(*keys))
+        table = _built_again(name, stored, batches, touched, spark.read.parquet(seen_path))
     else:
         changes, _ = LOADERS[name](pending, checks=checks)
-        table = upsert(stored, changes, keys)
+        table = upsert(stored, materialized(changes), keys)
     return spark.read.parquet(publish(table, silver, name, note=seen_path))
 
 
+def unload_batches(
+    spark: SparkSession, name: str, batches: DataFrame, labels: DataFrame, ids: DataFrame, silver: str, meta: str
+) -> DataFrame:
+    """Bring a stored table to what ``batches`` give, once those labelled ``labels`` (with the ids ``ids``) are gone.
+
+    Only keys whose row came from such a batch, or that another batch of the same id holds, can change;
+    they are built again from the deliveries that are left. A stored table without a list of the batches
+    seen is loaded anew.
+    """
+    keys, entry = list(schemas.SILVER[name].keys), current_entry(spark, silver, name)
+    if not (entry["note"] or "").startswith(f"{meta}/"):
+        seen_path = publish(CHECKERS[name](batches), meta, f"{name}_seen_batches")
+        table, _ = LOADERS[name](batches, checks=spark.read.parquet(seen_path))
+        return spark.read.parquet(publish(table, silver, name, note=seen_path))
+    stored, seen = read_current(spark, silver, name), spark.read.parquet(entry["note"])
+    seen_path = publish(seen.join(bounded(labels), "batch_label", "left_anti").select(*seen.columns), meta, f"{name}_seen_batches")
+    touched = from_batches(stored, ids).select(*keys).unionByName(from_batches(batches, ids).select(*keys))
+    table = _built_again(name, stored, batches, touched, spark.read.parquet(seen_path))
+    publish(table, silver, name, note=seen_path)
+    return load_pending(spark, name, batches, silver, meta)
+
+
 def build_gold(silver: dict[str, DataFrame], gold: str, meta: str, fail_on_check: bool = False) -> DataFrame:
     """Replace dimensions, fact and daily mart from silver tables, then check their keys; returns the mart."""
     dim_product = materialize(models.dim_product(silver["products"]), gold, "dim_product")
@@ -113,7 +141,8 @@ def landed_batches(spark: SparkSession, root: str, warehouse: str) -> dict[str,
 
     Sale batches whose label was withdrawn from the warehouse are left out.
     """
-    found, withdrawn = {}, read_current(spark, f"{warehouse}/meta", "withdrawn_labels", "batch_label string")
+    # Broadcast: a shuffle by label would send all rows of a batch to one task.
+    found, withdrawn = {}, bounded(read_current(spark, f"{warehouse}/meta", "withdrawn_labels", "batch_label string"))
     for name, spec in zip(schemas.SILVER, schemas.BATCHES.values(), strict=True):
         pages = read_landed(spark, f"{warehouse}/bronze", "pages", spec.name, spec.ddl)
         found[name] = tables.read_table(spark, root, spec.name).select(*spec.columns).unionByName(pages)

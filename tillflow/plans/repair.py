@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.operators.batches import accepted_rows
-from tillflow.operators.differences import differing_rows
+from tillflow.operators.differences import differing_rows_of
 from tillflow.operators.joins import bounded, materialized
 from tillflow.operators.repair import clean_batches
 from tillflow.operators.silver import CHECKERS, LOADERS, header_time_unparseable
-from tillflow.plans.refresh import build_gold, landed_batches, load_pending, store_silver
+from tillflow.plans.refresh import build_gold, landed_batches, load_pending, store_silver, unload_batches
 from tillflow.plans.storage import publish, read_current
 from tillflow.session import configure, new_run_dir
 from tillflow.sources import tables
@@ -88,9 +88,11 @@ def load_late_batches(spark: SparkSession, root: str) -> DataFrame:
         in_time = batches.where((F.col("batch_label") != second) & ~((F.col("batch_label") == third) & above))
         before = load_pending(spark, name, in_time, silver, meta)
         after = load_pending(spark, name, batches, silver, meta)
-        spec = schemas.SILVER[name]
+        spec, late = schemas.SILVER[name], batches.where(F.col("batch_label").isin(second, third))
+        ids = bounded(late.select("_batch_id").distinct())
+        changed = differing_rows_of(before, after, list(spec.keys), spec.values, ids)
         change = F.when(F.col("before").isNull(), "inserted").when(F.col("after").isNull(), "removed").otherwise("replaced")
-        changes.append(_amounts(differing_rows(before, after, list(spec.keys), spec.values), name, change.alias("change")))
+        changes.append(_amounts(changed, name, change.alias("change")))
     return materialized(changes[0].unionByName(changes[1]))
 
 
@@ -109,9 +111,9 @@ def withdraw_batches(spark: SparkSession, root: str, warehouse: str, labels: lis
     kept, loaded, changes = landed_batches(spark, root, warehouse), {}, []
     for name in SALES:
         spec, before, rows = schemas.SILVER[name], read_current(spark, silver, name), landed[name]
-        loaded[name] = spark.read.parquet(publish(LOADERS[name](kept[name])[0], silver, name))
         withdrawn = bounded(rows.where(F.col("batch_label").isin(labels)).select("_batch_id").distinct())
-        changed = differing_rows(before, loaded[name], list(spec.keys), spec.values)
+        loaded[name] = unload_batches(spark, name, kept[name], gone, withdrawn, silver, meta)
+        changed = differing_rows_of(before, loaded[name], list(spec.keys), spec.values, withdrawn)
         given = changed.withColumn("_batch_id", F.col("before._batch_id")).join(withdrawn, "_batch_id", "left_semi")
         action = F.when(F.col("after").isNull(), "removed").otherwise("restored")
         changes.append(_amounts(given, name, action.alias("action")))
