@@ -392,3 +392,15 @@ def test_discount_quantiles_do_not_compute_the_ratio_in_a_filter(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 10, 0.4, 0.8)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and " % " in line]
+
+
+def test_first_deliveries_are_found_after_keys_are_dealt_out(spark):
+    """Counting keys where they are read would hold all keys of a large task in memory."""
+    from tillflow.operators.batches import insert_update_counts
+
+    rows = [(1, "b1", "1"), (2, "b1", "1"), (1, "b2", "2"), (3, "b2", "2"), (1, "b3", "3"), (4, "b4", "4"), (4, "b4", "4")]
+    df = spark.createDataFrame(rows, "k long, _batch_id string, batch_label string")
+    counts = insert_update_counts(df, batch_checks(df, "t", ["k"]), ["k"])
+    found = {r["_batch_id"]: (r["accepted"], r["inserted"], r["updated"]) for r in counts.collect()}
+    assert found == {"b1": (True, 2, 0), "b2": (True, 1, 1), "b3": (True, 0, 1), "b4": (False, 0, 0)}
+    assert "Aggregate [k#" not in counts._jdf.queryExecution().optimizedPlan().toString()
