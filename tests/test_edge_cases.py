@@ -404,3 +404,17 @@ def test_first_deliveries_are_found_after_keys_are_dealt_out(spark):
     found = {r["_batch_id"]: (r["accepted"], r["inserted"], r["updated"]) for r in counts.collect()}
     assert found == {"b1": (True, 2, 0), "b2": (True, 1, 1), "b3": (True, 0, 1), "b4": (False, 0, 0)}
     assert "Aggregate [k#" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_key_checks_deal_keys_out_before_they_compare_them(spark):
+    """Counts per key where a table is read would hold all keys of a large task in memory."""
+    df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), ("b",), ("c",), (None,)], "k string")
+    report = quality.quality_report([(df, "m", "k"), (df.where("k = 'c'"), "n", "k"), (df.limit(0), "o", "k")])
+    failures = {r["check_name"]: (r["failures"], r["should_warn"], r["should_error"]) for r in report.collect()}
+    none = (0, False, False)
+    assert failures == {
+        "not_null_m_k": (1, True, True),
+        "unique_m_k": (2, True, True),
+        **{f"{test}_{model}_k": none for test in ("not_null", "unique") for model in ("n", "o")},
+    }
+    assert "Aggregate [_v#" not in report._jdf.queryExecution().optimizedPlan().toString()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["check_name", "model", "column_name", "failures", "should_warn", "should_error"]
@@ -30,32 +30,30 @@ def check_unique(table: DataFrame, column: str) -> DataFrame:
 
 
 def key_check_counts(table: DataFrame, model: str, column: str) -> DataFrame:
-    """The not_null and unique failure counts of one key column, from one aggregation.
+    """The not_null and unique failure counts of one key column.
 
-    Counting per value gives the NULL rows (the NULL group) and the repeated values together,
-    so both checks cost a single shuffle of the key column.
+    Nearly all keys are different, so they are dealt out and sorted, and each repeated one has one second
+    row: counts per key would hold every key of a task in memory. NULLs are counted where they are read.
     """
-    per_value = table.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    totals = per_value.agg(
-        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("not_null"),
-        F.count(F.when(F.col("_v").isNotNull() & (F.col("_n") > 1), 1)).cast("long").alias("unique"),
-    )
-    stacked = totals.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("not_null").alias("test"), F.col("not_null").alias("failures")),
-                F.struct(F.lit("unique").alias("test"), F.col("unique").alias("failures")),
-            )
-        ).alias("c")
-    )
-    return stacked.select(
-        F.concat(F.col("c.test"), F.lit(f"_{model}_{column}")).alias("check_name"),
-        F.lit(model).alias("model"),
-        F.lit(column).alias("column_name"),
-        F.col("c.failures").alias("failures"),
-        (F.col("c.failures") > 0).alias("should_warn"),
-        (F.col("c.failures") > 0).alias("should_error"),
-    )
+    keys = table.select(F.col(column).alias("_v"))
+    same_key = Window.partitionBy("_v").orderBy("_v")
+    seen = keys.where("_v is not null").repartition("_v").withColumn("_n", F.row_number().over(same_key))
+    failures = {
+        "not_null": keys.agg(F.count(F.when(F.col("_v").isNull(), 1)).alias("failures")),
+        "unique": seen.where("_n = 2").agg(F.count(F.lit(1)).alias("failures")),
+    }
+    counts = [
+        found.select(
+            F.lit(f"{test}_{model}_{column}").alias("check_name"),
+            F.lit(model).alias("model"),
+            F.lit(column).alias("column_name"),
+            "failures",
+            (F.col("failures") > 0).alias("should_warn"),
+            (F.col("failures") > 0).alias("should_error"),
+        )
+        for test, found in failures.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def quality_report(checked: list[tuple[DataFrame, str, str]]) -> DataFrame:
